@@ -130,6 +130,26 @@ def metric_fields(obj: Column) -> tuple[list[Column], Column]:
     return fields, reason
 
 
+def value_arrays(obj: Column) -> list[Column]:
+    """The whole ``values``, ``dstypes`` and ``dsnames`` arrays of a metric object."""
+    return [
+        F.try_variant_get(obj, "$.values", "array<variant>").alias("values_all"),
+        F.try_variant_get(obj, "$.dstypes", "array<string>").alias("dstypes_all"),
+        F.try_variant_get(obj, "$.dsnames", "array<string>").alias("dsnames_all"),
+    ]
+
+
+def exact_amount(element: Column) -> Column:
+    """A JSON number exactly as written, rounded half away from zero to 12 decimals.
+
+    Null when the element is not a number or needs more than 26 integer digits.
+    """
+    return F.when(
+        _is_number(F.schema_of_variant(element)),
+        F.try_variant_get(element, "$", "decimal(38,12)"),
+    )
+
+
 def exact_time_ms(obj: Column) -> Column:
     """The object's ``time`` in milliseconds, exact from its decimal text, truncated toward zero."""
     t = F.try_variant_get(obj, "$.time", "decimal(38,18)")

@@ -17,6 +17,7 @@ from tierwatch.functions.decode import (
     METRIC_COLUMNS,
     array_elements,
     exact_time_ms,
+    value_arrays,
     first_object,
     metric_fields,
     document_of,
@@ -33,6 +34,7 @@ def decode_records(
     *,
     all_objects: bool = False,
     with_exact_time: bool = False,
+    with_arrays: bool = False,
 ) -> DataFrame:
     """Decode every Kafka record; invalid ones carry a ``reason``.
 
@@ -71,6 +73,8 @@ def decode_records(
     fields, reason = metric_fields(F.col("_obj"))
     if with_exact_time:
         extra.append(exact_time_ms(F.col("_obj")).alias("time_exact_ms"))
+    if with_arrays:
+        extra += value_arrays(F.col("_obj"))
     return objs.select(
         *fields,
         "seq",
