@@ -64,6 +64,15 @@ def document_of(wrapped: Column) -> Column:
     return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+# A metric object's fields as variants: one cast pulls them all out, after
+# which every check and extraction works on a small scalar variant.
+RECORD_SHAPE = (
+    "struct<values:array<variant>,dstypes:array<variant>,dsnames:array<variant>,"
+    "time:variant,interval:variant,host:variant,plugin:variant,"
+    "plugin_instance:variant,type:variant,type_instance:variant>"
+)
+
+
 def first_object(doc: Column) -> Column:
     """Element 0 of an array document, or the document itself otherwise."""
     return F.coalesce(F.try_variant_get(doc, "$[0]", "variant"), doc)
@@ -74,9 +83,15 @@ def array_elements(doc: Column) -> Column:
     return F.coalesce(F.try_variant_get(doc, "$", "array<variant>"), F.array(doc))
 
 
-def _kind(obj: Column, path: str) -> Column:
-    """JSON type of the value at ``path`` (STRING, BIGINT, DECIMAL(p,s), ...)."""
-    return F.schema_of_variant(F.try_variant_get(obj, path, "variant"))
+def as_record(obj: Column) -> Column:
+    """The object's fields as a struct of variants; null when it is not a JSON object
+    or a field that must be an array is not one."""
+    return F.try_variant_get(obj, "$", RECORD_SHAPE)
+
+
+def _kind(v: Column) -> Column:
+    """JSON type of a scalar variant (STRING, BIGINT, DECIMAL(p,s), DOUBLE, ...)."""
+    return F.schema_of_variant(v)
 
 
 def _is_number(kind: Column) -> Column:
@@ -87,8 +102,8 @@ def _is_string(kind: Column) -> Column:
     return kind == F.lit("STRING")
 
 
-def metric_fields(obj: Column) -> tuple[list[Column], Column]:
-    """Decoded fields of a metric object, and the reason it is invalid (null when valid).
+def metric_fields(rec: Column) -> tuple[list[Column], Column]:
+    """Decoded fields of a metric record (from ``as_record``), and why it is invalid (null when valid).
 
     Valid when ``values`` is a non-empty array whose first element is a
     number that fits a signed 64-bit integer after truncation toward zero,
@@ -96,20 +111,22 @@ def metric_fields(obj: Column) -> tuple[list[Column], Column]:
     are numbers, and the five name fields are strings. Extra keys are ignored.
 
     The validity test is one short-circuit AND; the reason label is worked
-    out only for the rare invalid object.
+    out only for the rare invalid record.
     """
-    value = F.try_variant_get(obj, "$.values[0]", "bigint")
-    time_s = F.try_variant_get(obj, "$.time", "bigint")
+    first_value = F.get(rec["values"], 0)
+    value = F.try_variant_get(first_value, "$", "bigint")
+    time_s = F.try_variant_get(rec["time"], "$", "bigint")
+    dstype, dsname = F.get(rec["dstypes"], 0), F.get(rec["dsnames"], 0)
     checks = [
-        (obj.isNotNull(), "not_json"),
-        (_is_number(_kind(obj, "$.values[0]")), "bad_values"),
+        (rec.isNotNull(), "not_a_metric_object"),
+        (_is_number(_kind(first_value)), "bad_values"),
         (value.isNotNull(), "value_out_of_range"),
-        (_is_string(_kind(obj, "$.dstypes[0]")), "bad_dstypes"),
-        (_is_string(_kind(obj, "$.dsnames[0]")), "bad_dsnames"),
-        (_is_number(_kind(obj, "$.time")), "bad_time"),
+        (_is_string(_kind(dstype)), "bad_dstypes"),
+        (_is_string(_kind(dsname)), "bad_dsnames"),
+        (_is_number(_kind(rec["time"])), "bad_time"),
         (F.abs(time_s) <= F.lit(_MAX_EPOCH_SECONDS), "time_out_of_range"),
-        (_is_number(_kind(obj, "$.interval")), "bad_interval"),
-    ] + [(_is_string(_kind(obj, f"$.{name}")), f"bad_{name}") for name in STRING_FIELDS]
+        (_is_number(_kind(rec["interval"])), "bad_interval"),
+    ] + [(_is_string(_kind(rec[name])), f"bad_{name}") for name in STRING_FIELDS]
     # a null test result (field absent) counts as a failed check
     passed = [F.coalesce(ok, F.lit(False)) for ok, _ in checks]
     valid = passed[0]
@@ -120,22 +137,26 @@ def metric_fields(obj: Column) -> tuple[list[Column], Column]:
         reason = reason.when(~ok, F.lit(label))
     fields = [
         value.alias("value"),
-        F.try_variant_get(obj, "$.dstypes[0]", "string").alias("dstype"),
-        F.try_variant_get(obj, "$.dsnames[0]", "string").alias("dsname"),
+        F.try_variant_get(dstype, "$", "string").alias("dstype"),
+        F.try_variant_get(dsname, "$", "string").alias("dsname"),
         (time_s * F.lit(1000)).alias("time_ms"),
-        F.try_variant_get(obj, "$.interval", "double").alias("interval"),
-        *[F.try_variant_get(obj, f"$.{name}", "string").alias(name) for name in STRING_FIELDS],
+        F.try_variant_get(rec["interval"], "$", "double").alias("interval"),
+        *[F.try_variant_get(rec[name], "$", "string").alias(name) for name in STRING_FIELDS],
         F.timestamp_seconds(time_s).alias("event_time"),
     ]
     return fields, reason
 
 
-def value_arrays(obj: Column) -> list[Column]:
-    """The whole ``values``, ``dstypes`` and ``dsnames`` arrays of a metric object."""
+def value_arrays(rec: Column) -> list[Column]:
+    """The whole ``values``, ``dstypes`` and ``dsnames`` arrays of a metric record."""
+
+    def strings(arr: Column) -> Column:
+        return F.transform(arr, lambda e: F.when(_is_string(_kind(e)), F.try_variant_get(e, "$", "string")))
+
     return [
-        F.try_variant_get(obj, "$.values", "array<variant>").alias("values_all"),
-        F.try_variant_get(obj, "$.dstypes", "array<string>").alias("dstypes_all"),
-        F.try_variant_get(obj, "$.dsnames", "array<string>").alias("dsnames_all"),
+        rec["values"].alias("values_all"),
+        strings(rec["dstypes"]).alias("dstypes_all"),
+        strings(rec["dsnames"]).alias("dsnames_all"),
     ]
 
 
@@ -150,7 +171,7 @@ def exact_amount(element: Column) -> Column:
     )
 
 
-def exact_time_ms(obj: Column) -> Column:
-    """The object's ``time`` in milliseconds, exact from its decimal text, truncated toward zero."""
-    t = F.try_variant_get(obj, "$.time", "decimal(38,18)")
+def exact_time_ms(rec: Column) -> Column:
+    """The record's ``time`` in milliseconds, exact from its decimal text, truncated toward zero."""
+    t = F.try_variant_get(rec["time"], "$", "decimal(38,18)")
     return (t * F.lit(1000)).cast("long")

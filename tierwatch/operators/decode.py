@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tierwatch.functions.decode import (
     METRIC_COLUMNS,
     array_elements,
+    as_record,
     exact_time_ms,
     value_arrays,
     first_object,
@@ -58,27 +59,31 @@ def decode_records(
         parse_wrapped(text).alias("_wrapped"),
     )
     docs = wrapped.select("*", document_of(F.col("_wrapped")).alias("_doc")).drop("_wrapped")
-    # The parsed objects come out of a generator. Catalyst pushes filters
-    # through projections by inlining their expressions, which would re-run
-    # the JSON parse inside every filter on a decoded field; it cannot push a
-    # filter on a generator's output, so each payload is parsed exactly once.
+    # Records come out of a generator. Catalyst pushes filters through
+    # projections by inlining their expressions, which would re-run the
+    # JSON parse inside every filter on a decoded field; it cannot push a
+    # filter on a generator's output, so each payload is parsed once.
     if all_objects:
-        objs = docs.where(F.col("_doc").isNotNull()).select(
-            "*", F.posexplode(array_elements(F.col("_doc"))).alias("pos", "_obj")
+        records = F.transform(array_elements(F.col("_doc")), as_record)
+        recs = docs.where(F.col("_doc").isNotNull()).select(
+            "*", F.posexplode(records).alias("pos", "_rec")
         )
         extra = [F.col("pos").cast("int").alias("pos")]
     else:
-        objs = docs.select("*", F.explode_outer(F.array(first_object(F.col("_doc")))).alias("_obj"))
+        recs = docs.select("*", F.explode_outer(F.array(as_record(first_object(F.col("_doc"))))).alias("_rec"))
         extra = []
-    fields, reason = metric_fields(F.col("_obj"))
+    fields, reason = metric_fields(F.col("_rec"))
     if with_exact_time:
-        extra.append(exact_time_ms(F.col("_obj")).alias("time_exact_ms"))
+        extra.append(exact_time_ms(F.col("_rec")).alias("time_exact_ms"))
     if with_arrays:
-        extra += value_arrays(F.col("_obj"))
-    return objs.select(
+        extra += value_arrays(F.col("_rec"))
+    pre_reason = F.coalesce(
+        F.col("_payload_reason"), F.when(F.col("_doc").isNull(), F.lit("not_json"))
+    )
+    return recs.select(
         *fields,
         "seq",
-        F.coalesce(F.col("_payload_reason"), reason).alias("reason"),
+        F.coalesce(pre_reason, reason).alias("reason"),
         *SOURCE_COLUMNS,
         "payload",
         *extra,
