@@ -20,10 +20,11 @@ def metric_json(host="node0", plugin="memory", plugin_instance="", type_="memory
     return json.dumps([obj])
 
 
-def kafka_frame(spark, payloads, partition=0, start_offset=0, topic="collectd-metrics"):
-    """Kafka records holding ``payloads`` (str, bytes or None) at consecutive offsets."""
+def kafka_frame(spark, payloads, partition=0, start_offset=0, topic="collectd-metrics", offsets=None):
+    """Kafka records holding ``payloads`` (str, bytes or None) at consecutive (or given) offsets."""
     rows = []
     for i, p in enumerate(payloads):
         value = p.encode("utf-8") if isinstance(p, str) else p
-        rows.append((None, value, topic, partition, start_offset + i, BASE_TS + dt.timedelta(seconds=i), 1))
+        offset = offsets[i] if offsets is not None else start_offset + i
+        rows.append((None, value, topic, partition, offset, BASE_TS + dt.timedelta(seconds=i), 1))
     return spark.createDataFrame(rows, KAFKA_SCHEMA)
