@@ -74,12 +74,14 @@ def monitor_signals(messages: DataFrame, settings: ControllerSettings = DEFAULT_
     return signals_from_trace(controller_trace(snapshots_from_messages(messages), settings))
 
 
-def _snapshots(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
+def topic_snapshots(spark: SparkSession, tables_dir: str, **kwargs) -> DataFrame:
+    """Snapshots of the dumped topic of a tables folder."""
     return snapshots_from_messages(read_metric_messages(spark, tables_dir), **kwargs)
 
 
-def _trace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return controller_trace(_snapshots(spark, tables_dir))
+def topic_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Controller trace over the dumped topic of a tables folder."""
+    return controller_trace(topic_snapshots(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- jobs
@@ -87,7 +89,7 @@ def _trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def eviction_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One signal per host window where the controller changes the tier size."""
-    return signals_from_trace(_trace(spark, tables_dir)).select(*SIGNAL_COLUMNS)
+    return signals_from_trace(topic_trace(spark, tables_dir)).select(*SIGNAL_COLUMNS)
 
 
 def eviction_signal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,14 +107,14 @@ def eviction_signal_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def storage_size_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tier size before and after every acting window, changed or not."""
-    return _trace(spark, tables_dir).select(
+    return topic_trace(spark, tables_dir).select(
         "host", "window_start", "size_before", "size_after", "changed"
     )
 
 
 def final_storage_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each host's tier size at the end of the input, with its signal count."""
-    snapshots = _snapshots(spark, tables_dir)
+    snapshots = topic_snapshots(spark, tables_dir)
     trace = controller_trace(snapshots)
     per_host = trace.groupBy("host").agg(
         F.max_by("size_after", "window_start").alias("final_size"),
@@ -138,19 +140,19 @@ def eviction_signals_single_mount(
         & (F.col("type") == F.lit("df_complex"))
         & (F.col("type_instance") == F.lit("used"))
     )
-    snapshots = _snapshots(spark, tables_dir, disk_used_condition=condition)
+    snapshots = topic_snapshots(spark, tables_dir, disk_used_condition=condition)
     return signals_from_trace(controller_trace(snapshots)).select(*SIGNAL_COLUMNS)
 
 
 def eviction_signals_all_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signals counting every metric object of batched messages."""
-    snapshots = _snapshots(spark, tables_dir, all_objects=True)
+    snapshots = topic_snapshots(spark, tables_dir, all_objects=True)
     return signals_from_trace(controller_trace(snapshots)).select(*SIGNAL_COLUMNS)
 
 
 def eviction_signals_by_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signals with each host's total memory and quota from the inventory."""
-    snapshots = _snapshots(spark, tables_dir)
+    snapshots = topic_snapshots(spark, tables_dir)
     settings = inventory_settings(snapshots.select("host").distinct(), read_host_inventory(spark, tables_dir))
     trace = controller_trace(snapshots, host_settings=settings)
     return signals_from_trace(trace).select(*SIGNAL_COLUMNS)
@@ -162,7 +164,7 @@ def resume_eviction_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     starts = latest.select(
         "host", F.col("size_bytes").alias("start_size"), F.col("window_start").alias("after")
     )
-    trace = controller_trace(_snapshots(spark, tables_dir), start_sizes=starts)
+    trace = controller_trace(topic_snapshots(spark, tables_dir), start_sizes=starts)
     return signals_from_trace(trace).select(*SIGNAL_COLUMNS)
 
 
@@ -180,7 +182,7 @@ def sizes_as_of(spark: SparkSession, tables_dir: str, t: dt.datetime | None = No
     Windows after ``t`` play no part. Without ``t`` the lookup is at the
     midpoint of the snapshot span, found by a scalar subquery.
     """
-    snapshots = _snapshots(spark, tables_dir)
+    snapshots = topic_snapshots(spark, tables_dir)
     if t is None:
         span = snapshots.select(
             F.timestamp_seconds(
@@ -222,7 +224,7 @@ def controller_parameter_sweep(
     """
     from tierwatch.functions.controller import controller_terms, f32_lit
 
-    complete = snap.complete_snapshots(_snapshots(spark, tables_dir))
+    complete = snap.complete_snapshots(topic_snapshots(spark, tables_dir))
     parts = []
     for g in gains:
         for r in targets:

@@ -14,46 +14,46 @@ from tierwatch.config import DEFAULT_SETTINGS
 from tierwatch.functions.controller import pressure_flag, used_memory_f32, utilization_f32
 from tierwatch.operators import controller as ctl
 from tierwatch.operators import snapshots as snap
-from tierwatch.plans.monitor import _snapshots, controller_trace
+from tierwatch.plans.monitor import topic_snapshots, controller_trace
 
 Q = DEFAULT_SETTINGS.quota_bytes
 
 
 def _signals_with_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    trace = controller_trace(_snapshots(spark, tables_dir))
+    trace = controller_trace(topic_snapshots(spark, tables_dir))
     return ctl.signals_of(trace, extra=["pressure", "disk_used"])
 
 
 def host_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-host one-second snapshots of the four controller readings."""
-    return _snapshots(spark, tables_dir).select(*snap.SNAPSHOT_COLUMNS)
+    return topic_snapshots(spark, tables_dir).select(*snap.SNAPSHOT_COLUMNS)
 
 
 def complete_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots with free memory and used disk both present."""
-    return snap.complete_snapshots(_snapshots(spark, tables_dir)).select(*snap.SNAPSHOT_COLUMNS)
+    return snap.complete_snapshots(topic_snapshots(spark, tables_dir)).select(*snap.SNAPSHOT_COLUMNS)
 
 
 def deadband_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete snapshots outside the deadband: the windows the controller acts on."""
-    return snap.deadband_windows(_snapshots(spark, tables_dir)).select(*snap.SNAPSHOT_COLUMNS)
+    return snap.deadband_windows(topic_snapshots(spark, tables_dir)).select(*snap.SNAPSHOT_COLUMNS)
 
 
 def incomplete_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Windows the controller skips, with the missing reading flagged."""
-    return snap.incomplete_windows(_snapshots(spark, tables_dir))
+    return snap.incomplete_windows(topic_snapshots(spark, tables_dir))
 
 
 def controller_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stateless controller terms of every acting window."""
-    acting = ctl.acting_windows(_snapshots(spark, tables_dir))
+    acting = ctl.acting_windows(topic_snapshots(spark, tables_dir))
     return acting.select("host", "window_start", "mem_free", "used_f", "util", "pressure", "delta", "k")
 
 
 def free_above_total_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Acting windows reporting more free memory than the configured host total."""
     total = DEFAULT_SETTINGS.total_mem_bytes
-    acting = snap.deadband_windows(_snapshots(spark, tables_dir))
+    acting = snap.deadband_windows(topic_snapshots(spark, tables_dir))
     return acting.where(F.col("mem_free") > F.lit(total)).select(
         "host", "window_start", "mem_free", (F.col("mem_free") - F.lit(total)).alias("excess")
     )
@@ -61,7 +61,7 @@ def free_above_total_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monitor_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fleet-wide counts from windows to signals, clamp hits and total eviction bytes."""
-    return funnel_of(_snapshots(spark, tables_dir))
+    return funnel_of(topic_snapshots(spark, tables_dir))
 
 
 def funnel_of(snapshots: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def pressure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     Gaps and islands: among a host's pressured windows, epoch second minus
     row number is constant exactly along a run of consecutive seconds.
     """
-    complete = snap.complete_snapshots(_snapshots(spark, tables_dir))
+    complete = snap.complete_snapshots(topic_snapshots(spark, tables_dir))
     total = DEFAULT_SETTINGS.total_mem_bytes
     util = utilization_f32(used_memory_f32(F.col("mem_free"), total), total)
     pressured = complete.where(pressure_flag(util, DEFAULT_SETTINGS.target))
@@ -197,7 +197,7 @@ def pressure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def silent_hosts(spark: SparkSession, tables_dir: str, max_gap_seconds: int = 10) -> DataFrame:
     """Gaps of more than ``max_gap_seconds`` between a host's consecutive complete windows."""
-    complete = snap.complete_snapshots(_snapshots(spark, tables_dir))
+    complete = snap.complete_snapshots(topic_snapshots(spark, tables_dir))
     w = Window.partitionBy("host").orderBy("window_start")
     pairs = complete.select(
         "host",
@@ -210,7 +210,7 @@ def silent_hosts(spark: SparkSession, tables_dir: str, max_gap_seconds: int = 10
 
 def hourly_snapshot_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host and UTC hour of complete snapshots: count, free memory range and mean, peak used disk."""
-    complete = snap.complete_snapshots(_snapshots(spark, tables_dir))
+    complete = snap.complete_snapshots(topic_snapshots(spark, tables_dir))
     return complete.groupBy("host", F.date_trunc("hour", "window_start").alias("hour")).agg(
         F.count("*").alias("windows"),
         F.min("mem_free").alias("min_free"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tierwatch.operators import decode as dec
 from tierwatch.operators import snapshots as snap
-from tierwatch.plans.monitor import _snapshots
+from tierwatch.plans.monitor import topic_snapshots
 from tierwatch.sources.topic import read_metric_messages
 
 # Relative standard deviation of the distinct-host sketch (1%).
@@ -36,7 +36,7 @@ def active_hosts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def free_memory_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 95th and 99th percentile of free memory per host."""
-    complete = snap.complete_snapshots(_snapshots(spark, tables_dir))
+    complete = snap.complete_snapshots(topic_snapshots(spark, tables_dir))
     q = F.percentile_approx("mem_free", [0.5, 0.95, 0.99], QUANTILE_ACCURACY)
     per_host = complete.groupBy("host").agg(q.alias("q"))
     return per_host.select(
