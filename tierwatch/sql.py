@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 
 _SQL_DIR = os.path.join(os.path.dirname(__file__), "plans")
-_PARTS = {"decoded_records"}
+_PARTS = {"decoded_records", "controller_walk"}
 
 
 def _read(name: str) -> str:
