@@ -41,3 +41,12 @@ def inventory_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_checkpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved controller size each host resumes from."""
     return fleet.checkpoint_per_host(read_size_checkpoints(spark, tables_dir))
+
+
+# Jobs of this module: functions of (spark, tables_dir).
+JOBS = [
+    "current_inventory",
+    "inventory_validation",
+    "inventory_mismatches",
+    "latest_checkpoints",
+]

@@ -118,3 +118,11 @@ def late_affected_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_window.where(changed).select(
         "host", "window_start", "mem_free", "disk_used", "mem_free_on_time", "disk_used_on_time"
     )
+
+
+# Jobs of this module: functions of (spark, tables_dir).
+JOBS = [
+    "late_messages",
+    "stream_late_row_drops",
+    "late_affected_windows",
+]

@@ -270,3 +270,17 @@ def controller_parameter_sweep(
         )
     )
 
+
+# Jobs of this module: functions of (spark, tables_dir).
+JOBS = [
+    "eviction_signals",
+    "eviction_signal_lines",
+    "storage_size_trace",
+    "final_storage_sizes",
+    "eviction_signals_single_mount",
+    "eviction_signals_all_objects",
+    "eviction_signals_by_inventory",
+    "resume_eviction_signals",
+    "sizes_as_of",
+    "controller_parameter_sweep",
+]

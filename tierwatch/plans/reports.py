@@ -218,3 +218,25 @@ def hourly_snapshot_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("mem_free").alias("avg_free"),
         F.max("disk_used").alias("max_used"),
     )
+
+
+# Jobs of this module: functions of (spark, tables_dir).
+JOBS = [
+    "host_snapshots",
+    "complete_snapshots",
+    "deadband_windows",
+    "incomplete_windows",
+    "controller_corrections",
+    "free_above_total_windows",
+    "monitor_funnel",
+    "host_signal_summary",
+    "hourly_evictions",
+    "fleet_eviction_timeline",
+    "top_evicting_hosts",
+    "hosts_at_zero_size",
+    "size_oscillations",
+    "out_of_range_evictions",
+    "pressure_episodes",
+    "silent_hosts",
+    "hourly_snapshot_rollup",
+]

@@ -59,3 +59,11 @@ def heavy_hitter_hosts_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     total = counts.select(F.sum("n")).scalar()
     share = F.col("n") / total
     return counts.where(share >= F.lit(HEAVY_SHARE)).select("host", share.cast("double").alias("share_estimate"))
+
+
+# Jobs of this module: functions of (spark, tables_dir).
+JOBS = [
+    "active_hosts_approx",
+    "free_memory_quantiles_approx",
+    "heavy_hitter_hosts_approx",
+]

@@ -274,3 +274,27 @@ def latest_host_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select(
         "host", "metric", F.col("rec.value").alias("value"), F.col("rec.event_time").alias("event_time")
     )
+
+
+# Jobs of this module: functions of (spark, tables_dir).
+JOBS = [
+    "topic_source",
+    "decode_metrics",
+    "quarantine_invalid_messages",
+    "validate_metrics",
+    "decode_all_objects",
+    "export_records",
+    "metric_values_long",
+    "select_metrics",
+    "metric_catalog",
+    "host_activity",
+    "host_clock_skew",
+    "host_name_variants",
+    "duplicate_messages",
+    "offset_gaps",
+    "sequence_check",
+    "window_fill",
+    "masked_readings",
+    "ambiguous_disk_readings",
+    "latest_host_readings",
+]
