@@ -70,3 +70,34 @@ def test_latest_checkpoint(spark):
     cp = spark.createDataFrame(rows, "checkpoint_id long, host string, window_start timestamp, size_bytes long, written_at timestamp")
     got = {r.host: r.checkpoint_id for r in fleet.checkpoint_per_host(cp).collect()}
     assert got == {"h": 3, "k": 4}
+
+
+def test_batch_monitor_outputs_and_resume(spark, tmp_path):
+    import pyarrow.parquet as pq
+
+    from tierwatch.plans import monitor
+
+    def pair(sec, free, used):
+        return [
+            metric_json(host="h", value=free, time=1794834000 + sec + 0.1),
+            metric_json(host="h", plugin="df", plugin_instance="mnt-ramdisk", type_="df_complex",
+                        type_instance="used", value=used, time=1794834000 + sec + 0.2),
+        ]
+
+    payloads = [p for s in range(8) for p in pair(s, 0, 10737418240)] + ["junk"]
+    msgs = kafka_frame(spark, payloads)
+    out = {k: str(tmp_path / k) for k in ("signals", "rejects", "lines", "checkpoints")}
+    monitor.run_eviction_signals(spark, msgs, out["signals"], out["rejects"], lines_path=out["lines"],
+                                 checkpoints_path=out["checkpoints"])
+    signals = spark.read.parquet(out["signals"]).orderBy("window_start").collect()
+    lines = pq.read_table(out["lines"]).to_pylist()
+    assert [r["value"] for r in lines] == [f"h\t{r.evict_bytes}" for r in signals]
+    assert all(r["key"] is None for r in lines)
+    assert spark.read.parquet(out["rejects"]).count() == 1
+    saved = spark.read.parquet(out["checkpoints"]).collect()
+    assert [(r.host, r.size_bytes) for r in saved] == [("h", signals[-1].size_bytes)]
+    # a rerun from the saved sizes starts where the first run ended: no new signals
+    more = str(tmp_path / "signals2")
+    monitor.run_eviction_signals(spark, msgs, more, str(tmp_path / "rejects2"), lines_path=str(tmp_path / "lines2"),
+                                 checkpoints=spark.read.parquet(out["checkpoints"]))
+    assert spark.read.parquet(more).count() == 0

@@ -10,16 +10,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwatch.config import DEFAULT_SETTINGS, ControllerSettings
 from tierwatch.operators import controller as ctl
 from tierwatch.operators import snapshots as snap
-from tierwatch.operators.decode import valid_records
+from tierwatch.operators.decode import decode_records, valid_records
 from tierwatch.operators.fleet import checkpoint_per_host, inventory_settings
 from tierwatch.sources.tables import read_host_inventory, read_size_checkpoints
-from tierwatch.sources.topic import read_metric_messages
+from tierwatch.sources.sinks import signal_records, write_topic
+from tierwatch.sources.topic import RECORD_IDENTITY, read_metric_messages
 
 SIGNAL_COLUMNS = ["host", "window_start", "size_bytes", "evict_bytes"]
 RAMDISK_MOUNT = "mnt-ramdisk"
@@ -168,12 +170,73 @@ def resume_eviction_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signals_from_trace(trace).select(*SIGNAL_COLUMNS)
 
 
-def final_checkpoint_rows(trace: DataFrame) -> DataFrame:
-    """Each host's final size and last acting window, as size_checkpoints rows to upsert."""
-    return trace.groupBy("host").agg(
+def final_checkpoint_rows(trace: DataFrame, first_id: Column | int = 0) -> DataFrame:
+    """Each host's final size and last acting window, as new size_checkpoints rows.
+
+    Ids are ``first_id`` plus a unique increasing number, assigned without a
+    shuffle; the newest window_start of a host is the size it resumes from.
+    """
+    last = trace.groupBy("host").agg(
         F.max("window_start").alias("window_start"),
         F.max_by("size_after", "window_start").alias("size_bytes"),
     )
+    start = first_id if isinstance(first_id, Column) else F.lit(first_id)
+    return last.select(
+        (start + F.monotonically_increasing_id()).cast("long").alias("checkpoint_id"),
+        "host",
+        "window_start",
+        F.col("size_bytes").cast("long").alias("size_bytes"),
+        F.current_timestamp().alias("written_at"),
+    )
+
+
+def run_eviction_signals(
+    spark: SparkSession,
+    messages: DataFrame,
+    signals_path: str,
+    rejects_path: str,
+    *,
+    lines_path: str | None = None,
+    bootstrap_servers: str | None = None,
+    topic_out: str | None = None,
+    checkpoints: DataFrame | None = None,
+    checkpoints_path: str | None = None,
+    settings: ControllerSettings = DEFAULT_SETTINGS,
+) -> None:
+    """The batch monitor with its outputs.
+
+    Decodes the records once (persisted for the jobs below), sets invalid
+    records aside in ``rejects_path`` instead of failing, writes signals to
+    ``signals_path`` and ``host<TAB>bytes`` records to the output topic (or
+    ``lines_path``). With ``checkpoints`` every host resumes from its latest
+    saved size, and with ``checkpoints_path`` each host's final size and last
+    window are appended there for the next run.
+    """
+    decoded = decode_records(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = decoded.where(F.col("reason").isNotNull()).dropDuplicates(RECORD_IDENTITY)
+        rejects.select(
+            "seq", "partition", "offset", "timestamp", F.col("payload").alias("value"), "reason"
+        ).write.mode("append").parquet(rejects_path)
+        snapshots = snap.host_snapshots(decoded.where(F.col("reason").isNull()))
+        starts = None
+        if checkpoints is not None:
+            latest = checkpoint_per_host(checkpoints)
+            starts = latest.select(
+                "host", F.col("size_bytes").alias("start_size"), F.col("window_start").alias("after")
+            )
+        trace = controller_trace(snapshots, settings, start_sizes=starts).persist(StorageLevel.MEMORY_AND_DISK)
+        signals = signals_from_trace(trace).select(*SIGNAL_COLUMNS)
+        signals.write.mode("append").parquet(signals_path)
+        write_topic(signal_records(signals), path=lines_path, bootstrap_servers=bootstrap_servers, topic=topic_out)
+        if checkpoints_path is not None:
+            first_id = 0
+            if checkpoints is not None:
+                first_id = checkpoints.select(F.coalesce(F.max("checkpoint_id") + 1, F.lit(0))).scalar()
+            final_checkpoint_rows(trace, first_id).write.mode("append").parquet(checkpoints_path)
+        trace.unpersist()
+    finally:
+        decoded.unpersist()
 
 
 def sizes_as_of(spark: SparkSession, tables_dir: str, t: dt.datetime | None = None) -> DataFrame:
