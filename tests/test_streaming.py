@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from util import kafka_frame, metric_json
 
 from tierwatch.sources.topic import read_topic_stream
@@ -70,3 +72,17 @@ def test_signal_stream_restart_equals_one_run(spark, tmp_path):
     a = sorted(tuple(r) for r in jobs.read_signals(spark, str(tmp_path / "w1")).collect())
     b = sorted(tuple(r) for r in jobs.read_signals(spark, str(tmp_path / "w2")).collect())
     assert a == b and len(a) > 6
+
+
+def test_stream_equals_batch_up_to_final_watermark(spark, small_dir):
+    from tierwatch.plans import monitor, reports
+
+    batch = monitor.eviction_signals(spark, small_dir)
+    snaps = reports.host_snapshots(spark, small_dir)
+    w = snaps.agg(F.max("window_start")).first()[0] - dt.timedelta(seconds=1)
+    closed = batch.where(F.col("window_start") + F.expr("INTERVAL 1 SECOND") <= F.lit(w))
+    stream = jobs.eviction_signals_stream(spark, small_dir)
+    assert sorted(map(tuple, stream.collect())) == sorted(map(tuple, closed.collect()))
+    snap_stream = jobs.host_snapshots_stream(spark, small_dir)
+    closed_snaps = snaps.where(F.col("window_start") + F.expr("INTERVAL 1 SECOND") <= F.lit(w))
+    assert snap_stream.exceptAll(closed_snaps).count() == 0 and closed_snaps.exceptAll(snap_stream).count() == 0
