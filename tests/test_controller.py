@@ -147,3 +147,15 @@ def test_matches_plain_controller(spark, rows):
         signals, _, _ = brute.run_host(windows)
         expected += [(h, s, n, e) for s, n, e in signals]
     assert run(spark, uniq) == expected
+
+
+def test_block_quantize_and_k_agree(spark):
+    from tierwatch.functions.controller import block_quantize
+
+    sizes = [(120 * B, d) for d in (3557888256, 2389072640, 541363712, -532379296, 0, -10834492416, 23513931776)]
+    df = spark.createDataFrame(sizes, "s long, delta long")
+    from tierwatch.functions.controller import block_step
+
+    rows = df.select((block_quantize(F.col("s") - F.col("delta"), B)).alias("n"),
+                     (F.col("s") + block_step(F.col("delta"), B).cast("long") * B).alias("m")).collect()
+    assert all(r.n == r.m for r in rows)

@@ -66,6 +66,11 @@ def block_step(delta: Column, block_bytes: int) -> Column:
     return (F.floor((-delta) / F.lit(block_bytes)) + F.lit(1)).cast("int")
 
 
+def block_quantize(size: Column, block_bytes: int) -> Column:
+    """Move a size to the next block boundary strictly above it: (floor(n / B) + 1) * B."""
+    return (F.floor(size / F.lit(block_bytes)) + F.lit(1)).cast("long") * F.lit(block_bytes)
+
+
 def set_point_col(total_mem: Column, target: float) -> Column:
     """Per-row free-memory set point trunc(f32(f32(1 - target) * f32(total)))."""
     one_minus = f32_lit(float(np.float32(1.0) - np.float32(target)))

@@ -59,6 +59,11 @@ def export_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.select("seq", export_line([F.col(c) for c in EXPORT_COLUMNS]).alias("line"))
 
 
+def write_export(lines: DataFrame, path: str) -> None:
+    """Write exported lines as text files, one line per record."""
+    lines.select("line").write.mode("errorifexists").text(path)
+
+
 def metric_values_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per data source value of multi-value metrics (load, interface counters)."""
     records = _metrics(spark, tables_dir, with_arrays=True)
