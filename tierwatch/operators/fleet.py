@@ -15,7 +15,7 @@ from tierwatch.config import BLOCK_BYTES
 
 def normalized_host(host: Column) -> Column:
     """Host name compared across sources: white space trimmed, lower-cased (Unicode-aware)."""
-    return F.lower(F.regexp_replace(host, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(host, r"(?U)^\s+|\s+$", ""))
 
 
 def current_inventory(inventory: DataFrame) -> DataFrame:
