@@ -38,8 +38,19 @@ def seq_of(offset: Column, partition: Column) -> Column:
 
 
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Read Kafka records dumped as Parquet with the Kafka source schema."""
-    return spark.read.schema(KAFKA_SCHEMA).parquet(path)
+    """Read Kafka records dumped as Parquet with the Kafka source schema.
+
+    Decoding is the costly, narrow first stage of every job, and Parquet
+    splits no finer than a row group. A dump with fewer splits than the
+    cluster's default parallelism (a small dump, or one big row group) is
+    spread round-robin first so every core decodes; a large dump already has
+    enough splits and is read as it is, with no extra shuffle.
+    """
+    messages = spark.read.schema(KAFKA_SCHEMA).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        messages = messages.repartition(cores)
+    return messages
 
 
 def read_metric_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,6 +68,8 @@ def read_kafka(
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("endingOffsets", "latest")
+        # split offset ranges so a topic with few partitions still decodes on every core
+        .option("minPartitions", str(spark.sparkContext.defaultParallelism))
     )
     for k, v in options.items():
         reader = reader.option(k, v)
@@ -86,6 +99,7 @@ def read_topic_stream(
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
+            .option("minPartitions", str(spark.sparkContext.defaultParallelism))
         )
     elif path is not None:
         reader = spark.readStream.format("parquet").schema(KAFKA_SCHEMA)
