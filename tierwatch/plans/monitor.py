@@ -21,6 +21,7 @@ from tierwatch.operators.decode import decode_records, valid_records
 from tierwatch.operators.fleet import checkpoint_per_host, inventory_settings
 from tierwatch.sources.tables import read_host_inventory, read_size_checkpoints
 from tierwatch.sources.sinks import signal_records, write_topic
+from tierwatch.sources.storage import materialize
 from tierwatch.sources.topic import RECORD_IDENTITY, read_metric_messages
 
 SIGNAL_COLUMNS = ["host", "window_start", "size_bytes", "evict_bytes"]
@@ -116,7 +117,7 @@ def storage_size_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def final_storage_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each host's tier size at the end of the input, with its signal count."""
-    snapshots = topic_snapshots(spark, tables_dir)
+    snapshots = materialize(topic_snapshots(spark, tables_dir))
     trace = controller_trace(snapshots)
     per_host = trace.groupBy("host").agg(
         F.max_by("size_after", "window_start").alias("final_size"),
@@ -154,7 +155,7 @@ def eviction_signals_all_objects(spark: SparkSession, tables_dir: str) -> DataFr
 
 def eviction_signals_by_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signals with each host's total memory and quota from the inventory."""
-    snapshots = topic_snapshots(spark, tables_dir)
+    snapshots = materialize(topic_snapshots(spark, tables_dir))
     settings = inventory_settings(snapshots.select("host").distinct(), read_host_inventory(spark, tables_dir))
     trace = controller_trace(snapshots, host_settings=settings)
     return signals_from_trace(trace).select(*SIGNAL_COLUMNS)
@@ -245,7 +246,7 @@ def sizes_as_of(spark: SparkSession, tables_dir: str, t: dt.datetime | None = No
     Windows after ``t`` play no part. Without ``t`` the lookup is at the
     midpoint of the snapshot span, found by a scalar subquery.
     """
-    snapshots = topic_snapshots(spark, tables_dir)
+    snapshots = materialize(topic_snapshots(spark, tables_dir))
     if t is None:
         span = snapshots.select(
             F.timestamp_seconds(
@@ -287,7 +288,7 @@ def controller_parameter_sweep(
     """
     from tierwatch.functions.controller import controller_terms, f32_lit
 
-    complete = snap.complete_snapshots(topic_snapshots(spark, tables_dir))
+    complete = materialize(snap.complete_snapshots(topic_snapshots(spark, tables_dir)))
     parts = []
     for g in gains:
         for r in targets:

@@ -14,7 +14,8 @@ from tierwatch.config import DEFAULT_SETTINGS
 from tierwatch.functions.controller import pressure_flag, used_memory_f32, utilization_f32
 from tierwatch.operators import controller as ctl
 from tierwatch.operators import snapshots as snap
-from tierwatch.plans.monitor import topic_snapshots, controller_trace
+from tierwatch.plans.monitor import controller_trace, topic_snapshots
+from tierwatch.sources.storage import materialize
 
 Q = DEFAULT_SETTINGS.quota_bytes
 
@@ -61,7 +62,7 @@ def free_above_total_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monitor_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fleet-wide counts from windows to signals, clamp hits and total eviction bytes."""
-    return funnel_of(topic_snapshots(spark, tables_dir))
+    return funnel_of(materialize(topic_snapshots(spark, tables_dir)))
 
 
 def funnel_of(snapshots: DataFrame) -> DataFrame:

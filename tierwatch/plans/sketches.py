@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tierwatch.operators import decode as dec
 from tierwatch.operators import snapshots as snap
 from tierwatch.plans.monitor import topic_snapshots
+from tierwatch.sources.storage import materialize
 from tierwatch.sources.topic import read_metric_messages
 
 # Relative standard deviation of the distinct-host sketch (1%).
@@ -51,11 +52,11 @@ def heavy_hitter_hosts_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     """Hosts sending an outsized share of the topic's valid records.
 
     Per-host counts are combined map-side, so the shuffle carries one row
-    per host and task; the total is a scalar subquery over the same counts,
-    which reuses their exchange.
+    per host and task; the counts (one row per host) are materialized once
+    and the total is a scalar subquery over them.
     """
     records = dec.distinct_valid_records(read_metric_messages(spark, tables_dir))
-    counts = records.groupBy("host").agg(F.count("*").alias("n"))
+    counts = materialize(records.groupBy("host").agg(F.count("*").alias("n")))
     total = counts.select(F.sum("n")).scalar()
     share = F.col("n") / total
     return counts.where(share >= F.lit(HEAVY_SHARE)).select("host", share.cast("double").alias("share_estimate"))

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -36,3 +36,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint folder."""
     return os.path.join(checkpoint_root(spark), "tierwatch", f"{name}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the checkpoint folder and return a frame reading it back.
+
+    For a small intermediate that several branches of one job read (such as
+    the snapshots): Spark does not reuse such subplans across branches, so
+    each would decode the whole topic again. A reliable checkpoint also cuts
+    the lineage, so a lost executor costs a re-read, not a re-decode.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
