@@ -123,3 +123,22 @@ def test_export_line(spark):
 
 def test_metric_columns_order(spark):
     assert dec.decode_metrics(kafka_frame(spark, [FULL])).columns == METRIC_COLUMNS
+
+
+def test_all_objects_match_brute_force(spark, odd_dir):
+    path = os.path.join(odd_dir, "metric_messages.parquet")
+    table = pq.read_table(path).to_pydict()
+    expected = {}
+    for p, o, v in zip(table["partition"], table["offset"], table["value"]):
+        doc = brute.parse_payload(v)
+        if doc is None:
+            continue
+        for i, element in enumerate(doc if isinstance(doc, list) else [doc]):
+            rec = brute.decode_object(element)
+            if rec is not None:
+                expected[(o * 65536 + p, i)] = (rec["value"], rec["host"], rec["type_instance"], rec["time_ms"])
+    got = {
+        (r.seq, r.pos): (r.value, r.host, r.type_instance, r.time_ms)
+        for r in dec.decode_all_objects(spark.read.parquet(path)).collect()
+    }
+    assert got == expected

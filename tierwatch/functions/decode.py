@@ -83,6 +83,20 @@ def array_elements(doc: Column) -> Column:
     return F.coalesce(F.try_variant_get(doc, "$", "array<variant>"), F.array(doc))
 
 
+def all_records(doc: Column) -> Column:
+    """Every element of a document as a record struct (see ``as_record``).
+
+    One cast turns an array of well-formed objects into records; only when
+    some element does not cast (so the cast of the whole array fails) are
+    the elements cast one by one, so valid siblings of a bad element count.
+    A bare object is a one-element array.
+    """
+    return F.coalesce(
+        F.try_variant_get(doc, "$", f"array<{RECORD_SHAPE}>"),
+        F.transform(array_elements(doc), as_record),
+    )
+
+
 def as_record(obj: Column) -> Column:
     """The object's fields as a struct of variants; null when it is not a JSON object
     or a field that must be an array is not one."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierwatch.functions.decode import (
     METRIC_COLUMNS,
-    array_elements,
+    all_records,
     as_record,
     exact_time_ms,
     value_arrays,
@@ -64,7 +64,7 @@ def decode_records(
     # JSON parse inside every filter on a decoded field; it cannot push a
     # filter on a generator's output, so each payload is parsed once.
     if all_objects:
-        records = F.transform(array_elements(F.col("_doc")), as_record)
+        records = all_records(F.col("_doc"))
         recs = docs.where(F.col("_doc").isNotNull()).select(
             "*", F.posexplode(records).alias("pos", "_rec")
         )
