@@ -12,16 +12,21 @@ decoded_records AS (
         json_extract_string(obj, '$.type') AS type,
         json_extract_string(obj, '$.type_instance') AS type_instance,
         make_timestamp(CAST(trunc(CAST(json_extract_string(obj, '$.time') AS DECIMAL(38, 9))) AS BIGINT) * 1000000) AS event_time,
-        seq
+        seq,
+        CAST(trunc(CAST(json_extract_string(obj, '$.time') AS DECIMAL(38, 18)) * 1000) AS BIGINT) AS time_exact_ms,
+        "timestamp",
+        obj
     FROM (
         SELECT
             seq,
+            "timestamp",
             CASE json_type(doc) WHEN 'ARRAY' THEN json_extract(doc, '$[0]') ELSE doc END AS obj
         FROM (
-            SELECT seq, CAST(txt AS JSON) AS doc
+            SELECT seq, "timestamp", CAST(txt AS JSON) AS doc
             FROM (
                 SELECT DISTINCT ON (topic, "partition", "offset")
                     "offset" * 65536 + "partition" AS seq,
+                    "timestamp",
                     TRY(decode(value)) AS txt
                 FROM metric_messages
             )
