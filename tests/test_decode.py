@@ -2,6 +2,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from util import kafka_frame, metric_json
@@ -116,7 +117,7 @@ def test_all_objects(spark):
 
 
 def test_export_line(spark):
-    line = topic_jobs.export_line([__import__("pyspark.sql.functions").sql.functions.col(c) for c in topic_jobs.EXPORT_COLUMNS])
+    line = topic_jobs.export_line([F.col(c) for c in topic_jobs.EXPORT_COLUMNS])
     df = dec.decode_metrics(kafka_frame(spark, [FULL.replace("1704067200.9", "1704067200")])).select(line.alias("l"))
     assert df.first().l == "2147483648,gauge,value,1704067200000,1.0,node0,memory,,memory,free,"
 
