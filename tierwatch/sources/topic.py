@@ -83,6 +83,7 @@ def read_topic_stream(
     bootstrap_servers: str | None = None,
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
     **options: str,
 ) -> DataFrame:
     """Streaming read of the metric topic.
@@ -109,7 +110,8 @@ def read_topic_stream(
         raise ValueError("give a dump path or a Kafka server and topic")
     for k, v in options.items():
         reader = reader.option(k, v)
-    return reader.load(path) if bootstrap_servers is None else reader.load()
+    stream = reader.load(path) if bootstrap_servers is None else reader.load()
+    return stream.repartition(spread_to) if spread_to else stream
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
