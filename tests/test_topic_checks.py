@@ -109,3 +109,25 @@ def test_funnel_laws(spark, odd_dir):
     f = reports.monitor_funnel(spark, odd_dir).first()
     assert f.windows >= f.complete >= f.outside_deadband >= f.signals
     assert f.at_zero + f.at_quota <= f.signals
+
+
+def test_offset_gaps_across_task_boundaries(spark, tmp_path):
+    from util import kafka_frame
+
+    # two partitions, offsets with gaps everywhere, including between the first and last offsets
+    present = {0: [0, 1, 2, 5, 6, 9, 20, 21, 40], 1: [3, 4, 8, 100]}
+    frames = [kafka_frame(spark, ["x"] * len(offs), partition=p, offsets=offs) for p, offs in present.items()]
+    table = frames[0].unionByName(frames[1])
+    table.unionByName(table).write.parquet(str(tmp_path / "metric_messages.parquet"))
+    expected = set()
+    for p, offs in present.items():
+        for a, b in zip(offs, offs[1:]):
+            if b - a > 1:
+                expected.add((p, a + 1, b - 1, b - a - 1))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        got = {tuple(r) for r in topic.offset_gaps(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert got == expected

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierwatch.functions.decode import METRIC_COLUMNS, exact_amount
@@ -10,6 +12,7 @@ from tierwatch.functions.text import export_line, sequence_number
 from tierwatch.operators import decode as dec
 from tierwatch.operators import snapshots as snap
 from tierwatch.operators.fleet import normalized_host
+from tierwatch.sources.storage import checkpoint_root
 from tierwatch.sources.topic import RECORD_IDENTITY, read_metric_messages, seq_of, topic_records
 
 # Columns written by the export, in record order.
@@ -160,31 +163,69 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _gap_scan(next_first: list):
+    """Arrow batch function over sorted (partition, offset) rows: the gaps between neighbours.
+
+    ``next_first[task]`` is the first row of the next non-empty task, so the
+    gap after a task's last row is found too.
+    """
+
+    def scan(batches):
+        following = next_first[TaskContext.get().partitionId()]
+        prev = None
+        out_p, out_s, out_e = [], [], []
+
+        def gap(a, b):
+            if a[0] == b[0] and b[1] - a[1] > 1:
+                out_p.append(a[0])
+                out_s.append(a[1] + 1)
+                out_e.append(b[1] - 1)
+
+        for batch in batches:
+            parts = batch.column("partition").to_pylist()
+            offs = batch.column("offset").to_pylist()
+            for row in zip(parts, offs):
+                if prev is not None:
+                    gap(prev, row)
+                prev = row
+        if prev is not None and following is not None:
+            gap(prev, following)
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array(out_p, type=pa.int32()),
+                pa.array(out_s, type=pa.int64()),
+                pa.array(out_e, type=pa.int64()),
+                pa.array([e - s + 1 for s, e in zip(out_s, out_e)], type=pa.int64()),
+            ],
+            names=["partition", "gap_start", "gap_end", "missing"],
+        )
+
+    return scan
+
+
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of missing offsets between each partition's smallest and largest offset.
 
-    A gap starts after a stored offset whose successor is missing and ends
-    before a stored offset whose predecessor is missing; both sets come
-    from anti-joins, so no window ever spans a whole partition. Only the
-    gap boundaries, few by nature, are numbered per partition to pair them.
+    The distinct (partition, offset) pairs are range-sorted and pinned by a
+    reliable checkpoint; each task then walks its sorted slice and compares
+    neighbours, seeded with the first pair of the next task (one pair per
+    task comes back to the driver). No partition of the topic is ever
+    gathered into one group, however many offsets or gaps it has.
     """
+    checkpoint_root(spark)
     present = _messages(spark, tables_dir).select("partition", "offset").distinct()
-    bounds = present.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    nxt = present.select("partition", (F.col("offset") + 1).alias("offset"))
-    prv = present.select("partition", (F.col("offset") - 1).alias("offset"))
-    starts = nxt.join(present, ["partition", "offset"], "left_anti").join(bounds, "partition").where(
-        F.col("offset") < F.col("hi")
-    ).select("partition", F.col("offset").alias("gap_start"))
-    ends = prv.join(present, ["partition", "offset"], "left_anti").join(bounds, "partition").where(
-        F.col("offset") > F.col("lo")
-    ).select("partition", F.col("offset").alias("gap_end"))
-    ws = Window.partitionBy("partition").orderBy("gap_start")
-    we = Window.partitionBy("partition").orderBy("gap_end")
-    s = starts.withColumn("_n", F.row_number().over(ws))
-    e = ends.withColumn("_n", F.row_number().over(we))
-    return s.join(e, ["partition", "_n"]).select(
-        "partition", "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("missing")
-    )
+    ordered = present.orderBy("partition", "offset").checkpoint(eager=True)
+    firsts = ordered.groupBy(F.spark_partition_id().alias("task")).agg(
+        F.min(F.struct("partition", "offset")).alias("first")
+    ).collect()
+    n = ordered.rdd.getNumPartitions()
+    first_of = {r.task: (r.first.partition, r.first.offset) for r in firsts}
+    next_first, upcoming = [None] * n, None
+    for task in range(n - 1, -1, -1):
+        next_first[task] = upcoming
+        upcoming = first_of.get(task, upcoming)
+    schema = "partition int, gap_start bigint, gap_end bigint, missing bigint"
+    return ordered.mapInArrow(_gap_scan(next_first), schema)
 
 
 def sequence_check(spark: SparkSession, tables_dir: str) -> DataFrame:
