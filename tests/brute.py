@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the Spark jobs.
+"""Plain-Python implementations used to check the Spark jobs.
 
 They follow the written rules record by record on small inputs, with no
 Spark involved, so a disagreement points at the Spark plan.

@@ -62,7 +62,7 @@ def test_cases_match_brute_force(spark):
                 assert getattr(row, k) == v, (payload, k)
 
 
-def test_fixture_values(spark):
+def test_value_truncation_and_exactness(spark):
     msgs = kafka_frame(spark, CASES[:5])
     vals = [r.value for r in dec.decode_metrics(msgs).orderBy("seq").collect()]
     assert vals == [2147483648, 9007199254740993, 12, 1500, 0]

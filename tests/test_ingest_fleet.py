@@ -40,6 +40,7 @@ def test_ingest_stream_restart(spark, tmp_path):
 
 def test_current_inventory_and_settings(spark):
     g = 536870912
+    # made-up inventory records: copies, a retired asset, a missing size, a quota off the block
     rows = [
         (1, "Node1.pool ", "r1", "cache", 100 * g, 20 * g, T0, None, T0),
         (1, "Node1.pool ", "r1", "cache", 100 * g, 20 * g, T0, None, T0),  # exported twice
@@ -61,6 +62,7 @@ def test_current_inventory_and_settings(spark):
 
 
 def test_latest_checkpoint(spark):
+    # made-up saved sizes, including a retried write of the same window
     rows = [
         (1, "h", T0, 10 * 536870912, T0),
         (2, "h", T0 + dt.timedelta(seconds=5), 11 * 536870912, T0),

@@ -1,8 +1,8 @@
 """Controller settings.
 
 The monitor sizes each host's in-memory storage tier (a ramdisk) with a
-proportional feedback controller. Its constants describe one reference host
-and the control law; they are parameters here, with the original defaults.
+proportional feedback controller. Its constants describe one standard host
+and the control law; they are parameters here, with the standard values as defaults.
 """
 
 from __future__ import annotations

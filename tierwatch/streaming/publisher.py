@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierwatch.functions.text import sequence_record
 
-# The original publisher wrote one record every 500 ms.
+# Default rate: one record every 500 ms.
 ROWS_PER_SECOND = 2
 
 
