@@ -159,3 +159,33 @@ def test_block_quantize_and_k_agree(spark):
     rows = df.select((block_quantize(F.col("s") - F.col("delta"), B)).alias("n"),
                      (F.col("s") + block_step(F.col("delta"), B).cast("long") * B).alias("m")).collect()
     assert all(r.n == r.m for r in rows)
+
+
+def test_chunked_walk_equals_single_walk(spark, small_dir):
+    from tierwatch.operators.controller import acting_windows, run_controller, run_controller_chunked
+    from tierwatch.plans.monitor import topic_snapshots
+
+    acting = acting_windows(topic_snapshots(spark, small_dir))
+    cols = ["host", "window_start", "size_before", "size_after", "changed"]
+    one = run_controller(acting).select(*cols)
+    for seconds in (1, 7, 60):
+        chunked = run_controller_chunked(acting, chunk_seconds=seconds).select(*cols)
+        assert one.exceptAll(chunked).count() == 0 and chunked.exceptAll(one).count() == 0
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 50), frees, st.integers(0, 70_000_000_000)),
+                min_size=1, max_size=50))
+def test_chunked_walk_property(spark, rows):
+    from tierwatch.operators.controller import acting_windows, run_controller, run_controller_chunked
+
+    seen, uniq = set(), []
+    for h, s, f, u in rows:
+        if (h, s) not in seen:
+            seen.add((h, s))
+            uniq.append((h, s, f, u))
+    acting = acting_windows(snapshots(spark, uniq))
+    cols = ["host", "window_start", "size_after"]
+    one = sorted(map(tuple, run_controller(acting).select(*cols).collect()))
+    chunked = sorted(map(tuple, run_controller_chunked(acting, chunk_seconds=4).select(*cols).collect()))
+    assert one == chunked

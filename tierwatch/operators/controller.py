@@ -133,6 +133,102 @@ def run_controller(
     )
 
 
+# Unbounded ends of a composed clamp, far outside any tier size.
+_NO_LOWER, _NO_UPPER = -(2**62), 2**62
+
+
+def _compose_steps(steps, block_bytes: int):
+    """Fold ordered (k, quota) steps into one map x -> min(hi, max(lo, x + shift)).
+
+    A window's step is x -> min(Q, max(0, x + k * B)); such maps compose
+    into a map of the same form, so a chunk of windows reduces to three
+    numbers whatever its length.
+    """
+
+    def step(acc, s):
+        d = s["k"].cast("long") * F.lit(block_bytes)
+        q = s["quota_bytes"]
+        return F.struct(
+            (acc["shift"] + d).alias("shift"),
+            F.least(q, F.greatest(F.lit(0).cast("long"), acc["lo"] + d)).alias("lo"),
+            F.least(q, F.greatest(F.lit(0).cast("long"), acc["hi"] + d)).alias("hi"),
+        )
+
+    start = F.struct(
+        F.lit(0).cast("long").alias("shift"),
+        F.lit(_NO_LOWER).cast("long").alias("lo"),
+        F.lit(_NO_UPPER).cast("long").alias("hi"),
+    )
+    return F.aggregate(steps, start, step)
+
+
+def _entry_walk(keys: list[str]):
+    """Arrow batch function over chunk summaries in order: the size entering each chunk."""
+
+    def walk(batches):
+        current, size = None, 0
+        for batch in batches:
+            key_cols = [batch.column(k).to_pylist() for k in keys]
+            starts = batch.column("start_size").to_pylist()
+            shifts = batch.column("shift").to_pylist()
+            los = batch.column("lo").to_pylist()
+            his = batch.column("hi").to_pylist()
+            entry = np.empty(len(starts), dtype=np.int64)
+            for i in range(len(starts)):
+                key = tuple(col[i] for col in key_cols)
+                if key != current:
+                    current, size = key, starts[i]
+                entry[i] = size
+                size = min(his[i], max(los[i], size + shifts[i]))
+            yield batch.append_column("entry_size", pa.array(entry))
+
+    return walk
+
+
+def run_controller_chunked(
+    acting: DataFrame,
+    settings: ControllerSettings = DEFAULT_SETTINGS,
+    start_size: str | None = None,
+    keys: list[str] | None = None,
+    chunk_seconds: int = 3600,
+) -> DataFrame:
+    """``run_controller`` for very long histories: one host's windows walk in parallel.
+
+    1. Windows are cut into chunks of ``chunk_seconds`` per host; each chunk
+       (at most one window per second, so bounded) folds into one composed
+       clamp map with a native higher-order ``aggregate``.
+    2. Each host walks only its chunk summaries, in order, to find the size
+       entering every chunk.
+    3. Every (host, chunk) walks its own windows from that size, in parallel.
+
+    The result equals ``run_controller``'s row for row.
+    """
+    keys = keys or ["host"]
+    start = F.col(start_size) if start_size else F.col("quota_bytes")
+    chunk = F.floor(F.unix_seconds("window_start") / F.lit(chunk_seconds)).cast("long")
+    prepared = acting.withColumn("start_size", start.cast("long")).withColumn("_chunk", chunk)
+    summaries = prepared.groupBy(*keys, "_chunk").agg(
+        F.first("start_size").alias("start_size"),
+        _compose_steps(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("window_start", "k", "quota_bytes"))),
+                lambda x: F.struct(x["k"].alias("k"), x["quota_bytes"].alias("quota_bytes")),
+            ),
+            settings.block_bytes,
+        ).alias("f"),
+    ).select(*keys, "_chunk", "start_size", "f.shift", "f.lo", "f.hi")
+    entry_schema = T.StructType(summaries.schema.fields + [T.StructField("entry_size", T.LongType())])
+    entries = (
+        summaries.repartition(*keys)
+        .sortWithinPartitions(*keys, "_chunk")
+        .mapInArrow(_entry_walk(keys), entry_schema)
+        .select(*keys, "_chunk", "entry_size")
+    )
+    within = prepared.drop("start_size").join(entries, [*keys, "_chunk"])
+    walked = run_controller(within, settings, start_size="entry_size", keys=[*keys, "_chunk"])
+    return walked.drop("_chunk", "entry_size")
+
+
 def signals_of(trace: DataFrame, keys: list[str] | None = None, extra: list[str] = ()) -> DataFrame:
     """Eviction signals: the trace rows where the size changed, with bytes to evict."""
     keys = keys or ["host"]

@@ -51,21 +51,27 @@ def controller_trace(
     settings: ControllerSettings = DEFAULT_SETTINGS,
     host_settings: DataFrame | None = None,
     start_sizes: DataFrame | None = None,
+    chunk_seconds: int | None = None,
 ) -> DataFrame:
     """Run the controller over snapshots: one row per acting window.
 
     ``start_sizes`` (host, start_size, after) resumes hosts from saved sizes:
     such a host starts at ``start_size`` and only its windows after
-    ``after`` count.
+    ``after`` count. ``chunk_seconds`` walks each host's history in parallel
+    chunks of that length (for very long histories); by default each host
+    is one ordered walk.
     """
     acting = ctl.acting_windows(snapshots, settings, host_settings)
-    if start_sizes is None:
-        return ctl.run_controller(acting, settings)
-    resumed = acting.join(start_sizes, "host", "left").where(
-        F.col("after").isNull() | (F.col("window_start") > F.col("after"))
-    )
-    resumed = resumed.withColumn("start_size", F.coalesce("start_size", "quota_bytes"))
-    return ctl.run_controller(resumed.drop("after"), settings, start_size="start_size")
+    start_size = None
+    if start_sizes is not None:
+        acting = acting.join(start_sizes, "host", "left").where(
+            F.col("after").isNull() | (F.col("window_start") > F.col("after"))
+        )
+        acting = acting.withColumn("start_size", F.coalesce("start_size", "quota_bytes")).drop("after")
+        start_size = "start_size"
+    if chunk_seconds:
+        return ctl.run_controller_chunked(acting, settings, start_size=start_size, chunk_seconds=chunk_seconds)
+    return ctl.run_controller(acting, settings, start_size=start_size)
 
 
 def signals_from_trace(trace: DataFrame) -> DataFrame:
@@ -203,6 +209,7 @@ def run_eviction_signals(
     checkpoints: DataFrame | None = None,
     checkpoints_path: str | None = None,
     settings: ControllerSettings = DEFAULT_SETTINGS,
+    chunk_seconds: int | None = None,
 ) -> None:
     """The batch monitor with its outputs.
 
@@ -226,7 +233,9 @@ def run_eviction_signals(
             starts = latest.select(
                 "host", F.col("size_bytes").alias("start_size"), F.col("window_start").alias("after")
             )
-        trace = controller_trace(snapshots, settings, start_sizes=starts).persist(StorageLevel.MEMORY_AND_DISK)
+        trace = controller_trace(snapshots, settings, start_sizes=starts, chunk_seconds=chunk_seconds).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         signals = signals_from_trace(trace).select(*SIGNAL_COLUMNS)
         signals.write.mode("append").parquet(signals_path)
         write_topic(signal_records(signals), path=lines_path, bootstrap_servers=bootstrap_servers, topic=topic_out)
