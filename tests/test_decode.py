@@ -143,3 +143,10 @@ def test_all_objects_match_brute_force(spark, odd_dir):
         for r in dec.decode_all_objects(spark.read.parquet(path)).collect()
     }
     assert got == expected
+
+
+def test_export_prints_interval_as_java_double(spark):
+    line = topic_jobs.export_line([F.col(c) for c in topic_jobs.EXPORT_COLUMNS])
+    payloads = [metric_json(interval=v, time=1704067200) for v in (10.0, 0.5, 0.0001)]
+    got = [r.l.split(",")[4] for r in dec.decode_metrics(kafka_frame(spark, payloads)).orderBy("seq").select("seq", line.alias("l")).collect()]
+    assert got == ["10.0", "0.5", "1.0E-4"]
