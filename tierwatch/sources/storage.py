@@ -48,3 +48,21 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Spark's Python workers of a local session import this package.
+
+    Streaming jobs hand Spark functions and classes that refer to the
+    package by name. On a cluster the package is installed or passed with
+    ``--py-files``. A local session runs its workers on this machine, so the
+    package's parent folder is added to the ``PYTHONPATH`` that PySpark
+    passes to every Python worker it starts, whatever folder Spark started in.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
+        return
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    current = sc.environment.get("PYTHONPATH", "")
+    if root not in current.split(os.pathsep):
+        sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (root, current) if p)
