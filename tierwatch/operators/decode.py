@@ -59,27 +59,31 @@ def decode_records(
         parse_wrapped(text).alias("_wrapped"),
     )
     docs = wrapped.select("*", document_of(F.col("_wrapped")).alias("_doc")).drop("_wrapped")
+    docs = docs.withColumn(
+        "_payload_reason",
+        F.coalesce(F.col("_payload_reason"), F.when(F.col("_doc").isNull(), F.lit("not_json"))),
+    )
     # Records come out of a generator. Catalyst pushes filters through
     # projections by inlining their expressions, which would re-run the
     # JSON parse inside every filter on a decoded field; it cannot push a
-    # filter on a generator's output, so each payload is parsed once.
+    # filter on a generator's output, so each payload is parsed once. Only
+    # the records leave the generator, not the whole parsed document.
+    carried = [*SOURCE_COLUMNS, "seq", "payload", "_payload_reason"]
     if all_objects:
         records = all_records(F.col("_doc"))
         recs = docs.where(F.col("_doc").isNotNull()).select(
-            "*", F.posexplode(records).alias("pos", "_rec")
+            *carried, F.posexplode(records).alias("pos", "_rec")
         )
         extra = [F.col("pos").cast("int").alias("pos")]
     else:
-        recs = docs.select("*", F.explode_outer(F.array(as_record(first_object(F.col("_doc"))))).alias("_rec"))
+        recs = docs.select(*carried, F.explode_outer(F.array(as_record(first_object(F.col("_doc"))))).alias("_rec"))
         extra = []
     fields, reason = metric_fields(F.col("_rec"))
     if with_exact_time:
         extra.append(exact_time_ms(F.col("_rec")).alias("time_exact_ms"))
     if with_arrays:
         extra += value_arrays(F.col("_rec"))
-    pre_reason = F.coalesce(
-        F.col("_payload_reason"), F.when(F.col("_doc").isNull(), F.lit("not_json"))
-    )
+    pre_reason = F.col("_payload_reason")
     return recs.select(
         *fields,
         "seq",
