@@ -161,7 +161,9 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
     payload, also for revisits, whose payload is null.
     """
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long")))
-    splits = files.select("path", "bytes", starts.alias("start")).repartition("path", "start")
+    splits = files.select("path", "bytes", starts.alias("start"))
+    # a task for each range, whatever little the rows that name them weigh
+    splits = splits.repartitionByRange(max(1, splits.count()), "path", "start")
 
     def read(batch: pa.RecordBatch):
         for row in batch.to_pylist():
