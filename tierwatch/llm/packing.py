@@ -53,6 +53,8 @@ class WordTokenizer:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        if self.tokenizer.get_vocab_size() > 1 << 16:
+            raise ValueError("ids are kept as 16-bit integers: the vocabulary must not exceed 65,536 tokens")
         self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {"": b""}
 
@@ -62,33 +64,41 @@ class WordTokenizer:
         return self.known[word]
 
     def _learn(self, spellings: list[str]) -> None:
-        split = {s: m for s in spellings if (m := self.PLAIN.fullmatch(s))}
-        others = list({m[2] for m in split.values()} | {s for s in spellings if s not in split})
-        others = [s for s in others if s not in self.known]
-        for spelling, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+        split, others = [], set()
+        for spelling in spellings:
+            if m := self.PLAIN.fullmatch(spelling):
+                word, rest = m.groups()
+                split.append((spelling, word, rest))
+                others.add(rest)
+            else:
+                others.add(spelling)
+        new = [s for s in others if s not in self.known]
+        for spelling, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             self.known[spelling] = np.array(found.ids, "<u4").tobytes()
-        for spelling, m in split.items():
-            self.known[spelling] = self._plain(m[1]) + self.known[m[2]]
+        for spelling, word, rest in split:
+            self.known[spelling] = self._plain(word) + self.known[rest]
 
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers, one after the other."""
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's ids as unsigned 32-bit integers."""
         parts = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         coded = parts.flatten().dictionary_encode()
-        spellings = coded.dictionary.to_pylist()
+        spellings, index = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
         self._learn([s for s in spellings if s not in self.known])
-        ids = np.empty(len(spellings), dtype=object)
-        ids[:] = [self.known[s] for s in spellings]
-        ids = ids[coded.indices.to_numpy()].tolist()
-        bounds = (parts.offsets.to_numpy() - parts.offsets[0].as_py()).tolist()
-        return [b"".join(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
+        found = [self.known[s] for s in spellings]
+        flat = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.array([len(f) // 4 for f in found], dtype=np.int64)
+        begin, counts = (np.cumsum(sizes) - sizes)[index], sizes[index]
+        ends = np.append(0, np.cumsum(counts))
+        ids = flat[np.repeat(begin - ends[:-1], counts) + np.arange(ends[-1])]
+        return np.split(ids, ends[parts.offsets.to_numpy()[1:-1] - parts.offsets[0].as_py()])
 
 
 def tokenized(docs: DataFrame, definition: str, folder: str) -> DataFrame:
     """Writes every row's ids, closed with the end token, to ``folder`` and returns that table.
 
-    Columns: row (unique), doc_id, source (null: empty), n_tokens and ids (16-bit if the vocabulary allows).
+    Columns: row (unique), doc_id, source (null: empty), n_tokens and ids (16-bit integers).
     """
     shared = docs.sparkSession.sparkContext.broadcast(definition)
     source = F.coalesce(F.col("source").cast("string"), F.lit("")) if "source" in docs.columns else F.lit("")
@@ -104,7 +114,7 @@ def tokenized(docs: DataFrame, definition: str, folder: str) -> DataFrame:
         tokenizer = state.setdefault("tokenizer", None) or WordTokenizer(shared.value)
         state["tokenizer"] = tokenizer
         for chunk in text_chunks(batch):
-            ids = [np.frombuffer(i + b"\x02\0\0\0", "<u4") for i in tokenizer.encode(chunk.column("text"))]
+            ids = [np.append(i, END_TOKEN) for i in tokenizer.encode(chunk.column("text"))]
             small = [i.astype("<u2").tobytes() for i in ids]
             yield pa.RecordBatch.from_arrays(
                 [*(chunk.column(c) for c in ("row", "doc_id", "source")), pa.array([len(i) for i in ids], pa.int64()), pa.array(small, pa.binary())],
