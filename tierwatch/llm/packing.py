@@ -47,8 +47,8 @@ class WordTokenizer:
     remembered.
     """
 
-    #: A lower-case word, which needs no normalizing or splitting, and the punctuation after it.
-    PLAIN = re.compile(r"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
+    #: An ASCII word, which needs no splitting and at most lower-casing, and the punctuation after it.
+    PLAIN = re.compile(r"([A-Za-z]+)([!-&(-/:-@\[-`{-~]*)")
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -56,6 +56,8 @@ class WordTokenizer:
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError("ids are kept as 16-bit integers: the vocabulary must not exceed 65,536 tokens")
         self.model = self.tokenizer.model
+        normalizer = self.tokenizer.normalizer
+        self.lowers = normalizer is not None and normalizer.normalize_str("Az") == "az"
         self.known: dict[str, bytes] = {"": b""}
 
     def _plain(self, word: str) -> bytes:
@@ -68,7 +70,7 @@ class WordTokenizer:
         for spelling in spellings:
             if m := self.PLAIN.fullmatch(spelling):
                 word, rest = m.groups()
-                split.append((spelling, word, rest))
+                split.append((spelling, word.lower() if self.lowers else word, rest))
                 others.add(rest)
             else:
                 others.add(spelling)
@@ -82,7 +84,7 @@ class WordTokenizer:
         """Each text's ids as unsigned 32-bit integers."""
         parts = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
         coded = parts.flatten().dictionary_encode()
-        spellings, index = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        spellings, index = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         if len(self.known) > REMEMBERED:
             self.known = {"": b""}
         self._learn([s for s in spellings if s not in self.known])
