@@ -29,19 +29,39 @@ def f32_lit(value: float) -> Column:
     return F.lit(float(np.float32(value))).cast("float")
 
 
+LONG_MIN, LONG_MAX = -(1 << 63), (1 << 63) - 1
+
+
+def saturated_long(x: Column) -> Column:
+    """Truncate a float, double or decimal to a long; beyond its range, the nearest long (NaN: 0)."""
+    return (
+        F.when(F.isnan(x.cast("double")), F.lit(0).cast("long"))
+        .when(x.cast("double") >= F.lit(float(LONG_MAX)), F.lit(LONG_MAX))
+        .when(x.cast("double") <= F.lit(float(LONG_MIN)), F.lit(LONG_MIN))
+        .otherwise(x.try_cast("long"))
+    )
+
+
 def _col(x: Column | int | float) -> Column:
     return x if isinstance(x, Column) else F.lit(x)
 
 
+def saturated_difference(a: Column, b: Column) -> Column:
+    """a - b of two longs; beyond the range of a long, the nearest long."""
+    exact = F.try_subtract(a.cast("long"), b.cast("long"))
+    return F.coalesce(exact, F.when(a.isNotNull() & b.isNotNull(), F.when(a < b, F.lit(LONG_MIN)).otherwise(F.lit(LONG_MAX))))
+
+
 def used_memory_f32(mem_free: Column, total_mem: Column | int) -> Column:
-    """float32(total - free): the difference is exact in 64 bits, then rounded."""
-    return f32(_col(total_mem).cast("long") - mem_free.cast("long"))
+    """float32(total - free): the difference is exact, and kept within 64 bits, then rounded."""
+    return f32(saturated_difference(_col(total_mem), mem_free))
 
 
 def utilization_f32(used_f: Column, total_mem: Column | int) -> Column:
-    """float32(used_f / float32(total))."""
+    """float32(used_f / float32(total)); as in IEEE arithmetic, a total of zero gives an infinity or NaN."""
     total_f = f32(_col(total_mem)) if isinstance(total_mem, Column) else f32_lit(total_mem)
-    return f32(used_f / total_f)
+    by_zero = F.when(used_f == 0, F.lit(float("nan"))).otherwise(F.signum(used_f) * F.lit(float("inf")))
+    return f32(F.when(total_f == 0, by_zero).otherwise(F.try_divide(used_f, total_f)))
 
 
 def pressure_flag(util: Column, target: float) -> Column:
@@ -53,7 +73,7 @@ def proportional_correction(used_f: Column, util: Column, gain: float, target: f
     """delta = trunc(((gain * used_f) * (util - target)) / target), float32 steps, as a long."""
     g, r = f32_lit(gain), f32_lit(target)
     step = f32((g * used_f) * (util - r))
-    return f32(step / r).cast("long")
+    return saturated_long(f32(step / r))
 
 
 def block_step(delta: Column, block_bytes: int) -> Column:
@@ -61,9 +81,11 @@ def block_step(delta: Column, block_bytes: int) -> Column:
 
     Moving a size that is a multiple of the block to the next boundary
     strictly above ``size - delta`` adds exactly k blocks. The quotient is
-    exact in double for |delta| < 2^53, so ``floor`` is exact.
+    exact in double for |delta| < 2^53, so ``floor`` is exact. Steps beyond 32
+    bits are far larger than any quota and stop at the nearest 32-bit number.
     """
-    return (F.floor((-delta) / F.lit(block_bytes)) + F.lit(1)).cast("int")
+    steps = F.floor(-delta.cast("double") / F.lit(block_bytes)) + F.lit(1)
+    return F.greatest(F.lit(-(1 << 31)), F.least(F.lit((1 << 31) - 1), steps)).cast("int")
 
 
 def block_quantize(size: Column, block_bytes: int) -> Column:
@@ -77,15 +99,12 @@ def set_point_col(total_mem: Column, target: float) -> Column:
     return f32(one_minus * f32(total_mem)).cast("long")
 
 
-def clamp_size(size: Column, quota: Column | int) -> Column:
-    """Limit a size to [0, quota]."""
-    return F.least(_col(quota).cast("long"), F.greatest(F.lit(0).cast("long"), size))
-
-
 def eviction_bytes(size: Column, pressure: Column, disk_used: Column, quota: Column | int) -> Column:
-    """quota - size, plus quota - disk_used under memory pressure; not clamped."""
+    """quota - size, plus quota - disk_used under memory pressure; not clamped to the quota."""
     q = _col(quota).cast("long")
-    return q - size + F.when(pressure, q - disk_used).otherwise(F.lit(0).cast("long"))
+    base = q - size
+    more = F.when(pressure, saturated_difference(q, disk_used)).otherwise(F.lit(0).cast("long"))
+    return F.coalesce(F.try_add(base, more), F.when(more.isNotNull() & size.isNotNull(), F.when(more > 0, F.lit(LONG_MAX)).otherwise(F.lit(LONG_MIN))))
 
 
 def controller_terms(

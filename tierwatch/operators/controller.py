@@ -135,6 +135,8 @@ def run_controller(
 
 # Unbounded ends of a composed clamp, far outside any tier size.
 _NO_LOWER, _NO_UPPER = -(2**62), 2**62
+# A step beyond any tier size; sums of a day of them still fit 64 bits.
+_LARGEST_STEP = 2**44
 
 
 def _compose_steps(steps, block_bytes: int):
@@ -146,7 +148,7 @@ def _compose_steps(steps, block_bytes: int):
     """
 
     def step(acc, s):
-        d = s["k"].cast("long") * F.lit(block_bytes)
+        d = F.greatest(F.lit(-_LARGEST_STEP), F.least(F.lit(_LARGEST_STEP), s["k"].cast("long") * F.lit(block_bytes)))
         q = s["quota_bytes"]
         return F.struct(
             (acc["shift"] + d).alias("shift"),

@@ -108,7 +108,9 @@ def outside_deadband(
 ) -> Column:
     """Free memory at least the deadband away from the set point (exact integers)."""
     r = F.lit(settings.set_point) if set_point is None else set_point
-    return F.abs(mem_free - r) >= F.lit(settings.deadband_bytes)
+    difference, band = F.try_subtract(mem_free, r), F.lit(settings.deadband_bytes)
+    # a difference beyond 64 bits is far outside any deadband
+    return F.coalesce((difference >= band) | (difference <= -band), mem_free.isNotNull() & r.isNotNull())
 
 
 def deadband_windows(snapshots: DataFrame, settings: ControllerSettings = DEFAULT_SETTINGS) -> DataFrame:
