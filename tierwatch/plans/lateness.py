@@ -14,11 +14,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierwatch.functions.time import utc_hour_start
 from tierwatch.operators import decode as dec
 from tierwatch.operators import snapshots as snap
 from tierwatch.sources.storage import checkpoint_root
@@ -30,14 +30,23 @@ _NONE = np.iinfo(np.int64).min
 
 def _seen_before(seeds: list[int]):
     def scan(batches):
-        carry = seeds[TaskContext.get().partitionId()]
+        part, carry = None, _NONE
         for batch in batches:
-            t = batch.column("_t").to_numpy(zero_copy_only=False)
-            running = np.maximum.accumulate(np.concatenate(([carry], t)))
-            carry = int(running[-1])
-            before = running[:-1]
-            seen = pa.array(np.where(before == _NONE, None, before), type=pa.int64())
-            yield batch.append_column("max_seen_ms", seen)
+            parts = batch.column("_part").to_numpy(zero_copy_only=False)
+            edges = [0, *(np.flatnonzero(parts[1:] != parts[:-1]) + 1).tolist(), len(parts)]
+            for start, stop in zip(edges, edges[1:]):
+                if stop == start:
+                    continue
+                if parts[start] != part:
+                    part = parts[start]
+                    carry = seeds[part]
+                rows = batch.slice(start, stop - start)
+                t = rows.column("_t").to_numpy(zero_copy_only=False)
+                running = np.maximum.accumulate(np.concatenate(([carry], t)))
+                carry = int(running[-1])
+                before = running[:-1]
+                seen = pa.array(np.where(before == _NONE, None, before), type=pa.int64())
+                yield rows.append_column("max_seen_ms", seen)
 
     return scan
 
@@ -54,18 +63,18 @@ def arrival_order_max(spark: SparkSession, messages: DataFrame) -> DataFrame:
         F.col("reason").isNull().alias("valid"),
         F.coalesce(F.when(F.col("reason").isNull(), F.col("time_ms")), F.lit(int(_NONE))).alias("_t"),
     )
-    ordered = records.orderBy("timestamp", "seq").checkpoint(eager=True)
-    maxima = ordered.groupBy(F.spark_partition_id().alias("p")).agg(F.max("_t").alias("m")).collect()
-    n = ordered.rdd.getNumPartitions()
-    part_max = [int(_NONE)] * n
+    # the number of the sorted part stays with its rows, so later plans may merge or add tasks
+    ordered = records.orderBy("timestamp", "seq").withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
+    maxima = ordered.groupBy("_part").agg(F.max("_t").alias("m")).collect()
+    part_max = [int(_NONE)] * (1 + max((row["_part"] for row in maxima), default=-1))
     for row in maxima:
-        part_max[row.p] = row.m
+        part_max[row["_part"]] = row.m
     seeds, running = [], int(_NONE)
     for m in part_max:
         seeds.append(running)
         running = max(running, m)
     schema = T.StructType(ordered.schema.fields + [T.StructField("max_seen_ms", T.LongType())])
-    return ordered.mapInArrow(_seen_before(seeds), schema).drop("_t")
+    return ordered.mapInArrow(_seen_before(seeds), schema).drop("_t", "_part")
 
 
 def _late(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +102,7 @@ def stream_late_row_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     these are exactly the late records; it sizes the watermark delay.
     """
     late = _late(spark, tables_dir)
-    return late.groupBy("host", F.date_trunc("hour", "event_time").alias("hour")).agg(
+    return late.groupBy("host", utc_hour_start(F.col("event_time")).alias("hour")).agg(
         F.count("*").alias("dropped_rows"),
         F.max(F.col("max_seen_ms") - F.col("time_ms")).alias("max_lateness_ms"),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tierwatch.config import DEFAULT_SETTINGS
 from tierwatch.functions.controller import pressure_flag, used_memory_f32, utilization_f32
+from tierwatch.functions.time import utc_hour_start
 from tierwatch.operators import controller as ctl
 from tierwatch.operators import snapshots as snap
 from tierwatch.plans.monitor import controller_trace, topic_snapshots
@@ -102,7 +103,7 @@ def host_signal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_evictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signals and bytes to evict per host and UTC hour."""
     signals = _signals_with_terms(spark, tables_dir)
-    return signals.groupBy("host", F.date_trunc("hour", "window_start").alias("hour")).agg(
+    return signals.groupBy("host", utc_hour_start(F.col("window_start")).alias("hour")).agg(
         F.count("*").alias("signals"), F.sum("evict_bytes").alias("evict_bytes_sum")
     )
 
@@ -212,7 +213,7 @@ def silent_hosts(spark: SparkSession, tables_dir: str, max_gap_seconds: int = 10
 def hourly_snapshot_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per host and UTC hour of complete snapshots: count, free memory range and mean, peak used disk."""
     complete = snap.complete_snapshots(topic_snapshots(spark, tables_dir))
-    return complete.groupBy("host", F.date_trunc("hour", "window_start").alias("hour")).agg(
+    return complete.groupBy("host", utc_hour_start(F.col("window_start")).alias("hour")).agg(
         F.count("*").alias("windows"),
         F.min("mem_free").alias("min_free"),
         F.max("mem_free").alias("max_free"),

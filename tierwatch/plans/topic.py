@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwatch.functions.decode import METRIC_COLUMNS, exact_amount
@@ -12,10 +11,12 @@ from tierwatch.functions.text import export_line, sequence_number
 from tierwatch.operators import decode as dec
 from tierwatch.operators import snapshots as snap
 from tierwatch.operators.fleet import normalized_host
-from tierwatch.sources.storage import checkpoint_root
 from tierwatch.sources.topic import RECORD_IDENTITY, read_metric_messages, seq_of, topic_records
 
 # Columns written by the export, in record order.
+# Offsets of one partition that are searched for gaps together.
+OFFSET_RANGE = 1 << 20
+
 EXPORT_COLUMNS = [
     "value", "dstype", "dsname", "time_ms", "interval",
     "host", "plugin", "plugin_instance", "type", "type_instance",
@@ -163,69 +164,30 @@ def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _gap_scan(next_first: list):
-    """Arrow batch function over sorted (partition, offset) rows: the gaps between neighbours.
+def gaps_between(present: DataFrame, range_size: int = OFFSET_RANGE) -> DataFrame:
+    """Maximal runs of offsets missing from ``present`` (partition, offset) between each partition's ends.
 
-    ``next_first[task]`` is the first row of the next non-empty task, so the
-    gap after a task's last row is found too.
+    Offsets fall into ranges that are searched apart from each other; a gap across
+    ranges shows between the last offset of one and the first of the next one that
+    has any. So no task holds more than one range's offsets of a partition, and the
+    result does not depend on how rows are spread over tasks.
     """
-
-    def scan(batches):
-        following = next_first[TaskContext.get().partitionId()]
-        prev = None
-        out_p, out_s, out_e = [], [], []
-
-        def gap(a, b):
-            if a[0] == b[0] and b[1] - a[1] > 1:
-                out_p.append(a[0])
-                out_s.append(a[1] + 1)
-                out_e.append(b[1] - 1)
-
-        for batch in batches:
-            parts = batch.column("partition").to_pylist()
-            offs = batch.column("offset").to_pylist()
-            for row in zip(parts, offs):
-                if prev is not None:
-                    gap(prev, row)
-                prev = row
-        if prev is not None and following is not None:
-            gap(prev, following)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(out_p, type=pa.int32()),
-                pa.array(out_s, type=pa.int64()),
-                pa.array(out_e, type=pa.int64()),
-                pa.array([e - s + 1 for s, e in zip(out_s, out_e)], type=pa.int64()),
-            ],
-            names=["partition", "gap_start", "gap_end", "missing"],
-        )
-
-    return scan
+    rows = present.select("partition", "offset").distinct().withColumn("range", F.floor(F.col("offset") / F.lit(range_size)))
+    within = rows.withColumn("next", F.lead("offset").over(Window.partitionBy("partition", "range").orderBy("offset")))
+    ends = rows.groupBy("partition", "range").agg(F.min("offset").alias("first"), F.max("offset").alias("offset"))
+    across = ends.withColumn("next", F.lead("first").over(Window.partitionBy("partition").orderBy("range")))
+    pairs = within.select("partition", "offset", "next").union(across.select("partition", "offset", "next"))
+    return pairs.where(F.col("next") - F.col("offset") > 1).select(
+        "partition",
+        (F.col("offset") + 1).alias("gap_start"),
+        (F.col("next") - 1).alias("gap_end"),
+        (F.col("next") - F.col("offset") - 1).alias("missing"),
+    )
 
 
 def offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Maximal runs of missing offsets between each partition's smallest and largest offset.
-
-    The distinct (partition, offset) pairs are range-sorted and pinned by a
-    reliable checkpoint; each task then walks its sorted slice and compares
-    neighbours, seeded with the first pair of the next task (one pair per
-    task comes back to the driver). No partition of the topic is ever
-    gathered into one group, however many offsets or gaps it has.
-    """
-    checkpoint_root(spark)
-    present = _messages(spark, tables_dir).select("partition", "offset").distinct()
-    ordered = present.orderBy("partition", "offset").checkpoint(eager=True)
-    firsts = ordered.groupBy(F.spark_partition_id().alias("task")).agg(
-        F.min(F.struct("partition", "offset")).alias("first")
-    ).collect()
-    n = ordered.rdd.getNumPartitions()
-    first_of = {r.task: (r.first.partition, r.first.offset) for r in firsts}
-    next_first, upcoming = [None] * n, None
-    for task in range(n - 1, -1, -1):
-        next_first[task] = upcoming
-        upcoming = first_of.get(task, upcoming)
-    schema = "partition int, gap_start bigint, gap_end bigint, missing bigint"
-    return ordered.mapInArrow(_gap_scan(next_first), schema)
+    """Missing offset ranges of every topic partition."""
+    return gaps_between(_messages(spark, tables_dir))
 
 
 def sequence_check(spark: SparkSession, tables_dir: str) -> DataFrame:

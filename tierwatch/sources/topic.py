@@ -37,20 +37,16 @@ def seq_of(offset: Column, partition: Column) -> Column:
     return offset.cast("long") * F.lit(SEQ_PARTITION_FACTOR) + partition.cast("long")
 
 
-def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
+def read_topic_dump(spark: SparkSession, path: str, spread: int | None = None) -> DataFrame:
     """Read Kafka records dumped as Parquet with the Kafka source schema.
 
-    Decoding is the costly, narrow first stage of every job, and Parquet
-    splits no finer than a row group. A dump with fewer splits than the
-    cluster's default parallelism (a small dump, or one big row group) is
-    spread round-robin first so every core decodes; a large dump already has
-    enough splits and is read as it is, with no extra shuffle.
+    Parquet splits no finer than a row group. For a dump written as a few big row
+    groups, ``spread`` deals the records round-robin to that many tasks before
+    they are decoded, at the price of one shuffle of the raw payloads. It is off by
+    default: the plan never depends on the size of the dump or the cluster.
     """
     messages = spark.read.schema(KAFKA_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        messages = messages.repartition(cores)
-    return messages
+    return messages.repartition(spread) if spread else messages
 
 
 def read_metric_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
