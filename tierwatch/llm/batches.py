@@ -137,6 +137,24 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = BY_SPACE, longest: int
     return Words(data, offsets, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 
+def split_words_in_parts(texts: pa.Array, word_bytes: np.ndarray, longest: int | None, part_bytes: int) -> Words:
+    """``split_words`` for many texts, with working memory for ``part_bytes`` of them at a time."""
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    parts = [split_words(p.column("text"), word_bytes, longest) for p in text_chunks(batch, chunk_bytes=part_bytes)]
+    if not parts:
+        return split_words(texts, word_bytes, longest)
+    at = np.cumsum([0] + [len(p.data) for p in parts])
+    count = np.cumsum([0] + [len(p.starts) for p in parts])
+    return Words(
+        np.concatenate([p.data for p in parts]),
+        np.concatenate([p.offsets[:-1] + a for p, a in zip(parts, at)] + [at[-1:]]),
+        np.concatenate([p.starts + a for p, a in zip(parts, at)]),
+        np.concatenate([p.ends + a for p, a in zip(parts, at)]),
+        np.concatenate([p.hashes for p in parts]),
+        np.concatenate([p.first[:-1] + c for p, c in zip(parts, count)] + [count[-1:]]),
+    )
+
+
 def shingles(words: Words, size: int) -> list[np.ndarray]:
     """Each text's distinct hashes of ``size`` consecutive words, sorted.
 

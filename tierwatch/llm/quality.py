@@ -18,7 +18,9 @@ from tierwatch.sources.tables import read_table
 
 FOLDS, HELD_OUT = 5, 0
 #: Most labelled documents of each class that the field is fitted on.
-SAMPLE_PER_CLASS = 2500
+SAMPLE_PER_CLASS = 1500
+#: Bytes of sampled text that fitting, which runs on Spark's driver, works on at once.
+FIT_BYTES = 500_000
 TRAINING_STEPS = 150
 GOOD_SCORE = 0.3
 BINS = 12
@@ -132,7 +134,10 @@ def fit(texts: list[str], labels: np.ndarray, share: float) -> dict[str, np.ndar
 
     With no texts of one class the score is the share of good labels throughout.
     """
-    features, _, first = line_features(pa.array(texts, pa.string()))
+    sample = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], names=["text"])
+    parts = [line_features(c.column("text")) for c in text_chunks(sample, chunk_bytes=FIT_BYTES)] or [line_features(sample.column("text"))]
+    features = np.concatenate([p[0] for p in parts])
+    first = np.cumsum(np.concatenate([[0]] + [np.diff(p[2]) for p in parts]))
     edges = np.quantile(features, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T if len(features) else np.zeros((features.shape[1], BINS - 1))
     model = {"lines": np.zeros(3 * features.shape[1] * BINS), "moves": np.zeros((2, 2)), "edges": edges}
     if len(texts) == 0 or labels.min() == labels.max():
@@ -152,7 +157,7 @@ def fit(texts: list[str], labels: np.ndarray, share: float) -> dict[str, np.ndar
         slope = np.bincount(rows.reshape(-1), ((good - truth)[:, None] * edge).reshape(-1), len(model["lines"]))
         # the penalty on moves keeps one line's evidence from deciding a whole text
         adam.update({"lines": slope / len(truth) + 1e-4 * model["lines"], "moves": (expected - pairs) / len(truth) + 0.1 * model["moves"]})
-    chunks = text_chunks(pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"]))
+    chunks = text_chunks(sample, chunk_bytes=FIT_BYTES)
     summary = np.concatenate([_good_share(model, c.column("text")) for c in chunks])
     return model | {"document": logistic_fit(summary, labels, class_weights(labels, share))}
 

@@ -12,13 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tierwatch.llm import recurrent
-from tierwatch.llm.batches import byte_table, map_batches, split_words, text_chunks
+from tierwatch.llm.batches import byte_table, map_batches, split_words, split_words_in_parts, text_chunks
 from tierwatch.llm.labels import class_weights, id_remainder, labelled_sample, logistic_fit
 from tierwatch.sources.tables import read_table
 
 FOLDS, HELD_OUT = 4, 2
 #: Most labelled documents of each class that the network is fitted on.
-SAMPLE_PER_CLASS = 2500
+SAMPLE_PER_CLASS = 1000
+#: Bytes of sampled text that fitting, which runs on Spark's driver, works on at once.
+FIT_BYTES = 500_000
 #: Words in a window, and words from one window's start to the next one's.
 WINDOW, STRIDE = 128, 96
 TRAINING_STEPS, TRAINING_BATCH, TRAINING_WINDOW = 400, 256, 64
@@ -68,7 +70,7 @@ def fit(texts: list[str], labels: np.ndarray, share: float, seed: int = 3) -> di
         share = min(max(share, 1e-3), 1 - 1e-3)
         return parameters | {"document": np.array([0, 0, np.log(share / (1 - share))])}
     rng = np.random.default_rng(seed)
-    words = split_words(pa.array(texts), LETTERS, LONGEST_WORD)
+    words = split_words_in_parts(pa.array(texts), LETTERS, LONGEST_WORD, FIT_BYTES)
     vocabulary = recurrent.Vocabulary(words)
     windows, owner = _windows(words.first, vocabulary.index, TRAINING_WINDOW, TRAINING_WINDOW // 2)
     by_class = [np.flatnonzero(labels == k) for k in (0, 1)]
@@ -78,7 +80,7 @@ def fit(texts: list[str], labels: np.ndarray, share: float, seed: int = 3) -> di
         docs = np.concatenate([rng.choice(rows, TRAINING_BATCH // 2) for rows in by_class])
         picked = windows[:, rng.integers(begin[docs], begin[docs + 1])]
         adam.update(recurrent.gradient(parameters, *_used(vocabulary, picked), labels[docs]))
-    chunks = text_chunks(pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"]))
+    chunks = text_chunks(pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"]), chunk_bytes=FIT_BYTES)
     features = np.concatenate([_summaries(parameters, c.column("text")) for c in chunks])
     return parameters | {"document": logistic_fit(features, labels, class_weights(labels, share))}
 
