@@ -11,8 +11,8 @@ def id_remainder(column: str, divisor: int):
     return F.crc32(F.col(column).cast("string").cast("binary")) % divisor
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, per_class: int):
-    """Texts and 0/1 labels of at most ``per_class`` documents of each class, and the share of ones.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, per_class: tuple[int, int]):
+    """Texts and 0/1 labels of at most ``per_class`` documents with label 0 and with label 1, and the share of ones.
 
     Only labels outside the held-out fold count, for the sample and for the
     share. Rows are taken in the order of a hash of their id, so the sample is
@@ -21,8 +21,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     known = labels.select(F.col("doc_id").alias("labelled_id"), F.col(label).cast("int").alias("label")).where(
         F.col("label").isin(0, 1) & (id_remainder("labelled_id", folds) != held_out)
     )
-    picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(per_class) for k in (0, 1)]
-    chosen = F.broadcast(picked[0].union(picked[1]))  # at most 2 * per_class rows
+    picked = [known.where(F.col("label") == k).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(per_class[k]) for k in (0, 1)]
+    chosen = F.broadcast(picked[0].union(picked[1]))  # at most sum(per_class) rows
     rows = docs.join(chosen, docs.doc_id == F.col("labelled_id")).select("labelled_id", "text", "label").toPandas()
     share = known.agg(F.avg("label")).first()[0]
     rows = rows.sort_values("labelled_id", kind="stable")

@@ -17,8 +17,8 @@ from tierwatch.llm.recurrent import Adam
 from tierwatch.sources.tables import read_table
 
 FOLDS, HELD_OUT = 5, 0
-#: Most labelled documents of each class that the field is fitted on.
-SAMPLE_PER_CLASS = 1500
+#: Most labelled documents of bad and of good quality that the field is fitted on.
+SAMPLE_PER_CLASS = (1500, 1500)
 #: Bytes of sampled text that fitting, which runs on Spark's driver, works on at once.
 FIT_BYTES = 500_000
 TRAINING_STEPS = 150

@@ -17,8 +17,10 @@ from tierwatch.llm.labels import class_weights, id_remainder, labelled_sample, l
 from tierwatch.sources.tables import read_table
 
 FOLDS, HELD_OUT = 4, 2
-#: Most labelled documents of each class that the network is fitted on.
-SAMPLE_PER_CLASS = 1000
+#: Most clean and most toxic labelled documents that the network is fitted on.
+SAMPLE_PER_CLASS = (4000, 1000)
+#: Windows of each sampled document that the network may learn from.
+FIT_WINDOWS = 4
 #: Bytes of sampled text that fitting, which runs on Spark's driver, works on at once.
 FIT_BYTES = 500_000
 #: Words in a window, and words from one window's start to the next one's.
@@ -71,18 +73,33 @@ def fit(texts: list[str], labels: np.ndarray, share: float, seed: int = 3) -> di
         return parameters | {"document": np.array([0, 0, np.log(share / (1 - share))])}
     rng = np.random.default_rng(seed)
     words = split_words_in_parts(pa.array(texts), LETTERS, LONGEST_WORD, FIT_BYTES)
-    vocabulary = recurrent.Vocabulary(words)
-    windows, owner = _windows(words.first, vocabulary.index, TRAINING_WINDOW, TRAINING_WINDOW // 2)
-    by_class = [np.flatnonzero(labels == k) for k in (0, 1)]
+    places, owner = _windows(words.first, np.arange(1, len(words.starts) + 1), TRAINING_WINDOW, TRAINING_WINDOW)
+    order = np.lexsort((rng.random(len(owner)), owner))
+    begin = np.searchsorted(owner, np.arange(len(texts)))
+    kept = np.sort(order[np.arange(len(owner)) - begin[owner] < FIT_WINDOWS])
+    places, owner = places[:, kept], owner[kept]
+    read = np.unique(places[places > 0]) - 1
+    vocabulary = recurrent.Vocabulary(words._replace(starts=words.starts[read], ends=words.ends[read], hashes=words.hashes[read]))
+    index = np.zeros(len(words.starts) + 1, dtype=np.int32)
+    index[read + 1] = vocabulary.index
+    windows = index[places]
+    # every fourth document is kept from the network, to weigh its logits on texts it has not seen
+    unseen = np.zeros(len(texts), dtype=bool)
+    for k in (0, 1):
+        unseen[np.flatnonzero(labels == k)[3::4]] = True
+    by_class = [np.flatnonzero((labels == k) & ~unseen) for k in (0, 1)]
     begin = np.searchsorted(owner, np.arange(len(texts) + 1))
     adam = recurrent.Adam(parameters, TRAINING_STEPS, 0.01)
     for _ in range(TRAINING_STEPS):
         docs = np.concatenate([rng.choice(rows, TRAINING_BATCH // 2) for rows in by_class])
         picked = windows[:, rng.integers(begin[docs], begin[docs + 1])]
         adam.update(recurrent.gradient(parameters, *_used(vocabulary, picked), labels[docs]))
-    chunks = text_chunks(pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"]), chunk_bytes=FIT_BYTES)
+    del words, places, windows, vocabulary, index
+    held = labels[unseen] if len(set(labels[unseen])) == 2 else labels
+    judged = [t for t, u in zip(texts, unseen) if u] if held is not labels else texts
+    chunks = text_chunks(pa.RecordBatch.from_arrays([pa.array(judged)], names=["text"]), chunk_bytes=FIT_BYTES)
     features = np.concatenate([_summaries(parameters, c.column("text")) for c in chunks])
-    return parameters | {"document": logistic_fit(features, labels, class_weights(labels, share))}
+    return parameters | {"document": logistic_fit(features, held, class_weights(held, share))}
 
 
 def _used(vocabulary: recurrent.Vocabulary, windows: np.ndarray) -> tuple[recurrent.Vocabulary, np.ndarray]:
