@@ -108,8 +108,8 @@ def stream_late_row_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def late_affected_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Windows whose free memory or used disk change when late records are left out."""
+def windows_with_and_without_late(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free memory and used disk of every host window, from all records and without the late ones."""
     late_seqs = _late(spark, tables_dir).select("seq", F.lit(True).alias("_late"))
     records = dec.valid_records(read_metric_messages(spark, tables_dir)).join(late_seqs, "seq", "left")
     on_time = F.col("_late").isNull()
@@ -120,7 +120,12 @@ def late_affected_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.max_by("value", F.when(is_metric, F.col("seq"))).alias(metric),
             F.max_by("value", F.when(is_metric & on_time, F.col("seq"))).alias(f"{metric}_on_time"),
         ]
-    per_window = records.groupBy("host", F.col("event_time").alias("window_start")).agg(*aggs)
+    return records.groupBy("host", F.col("event_time").alias("window_start")).agg(*aggs)
+
+
+def late_affected_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windows whose free memory or used disk change when late records are left out."""
+    per_window = windows_with_and_without_late(spark, tables_dir)
     changed = ~F.col("mem_free").eqNullSafe(F.col("mem_free_on_time")) | ~F.col("disk_used").eqNullSafe(
         F.col("disk_used_on_time")
     )

@@ -31,6 +31,16 @@ RAMDISK_MOUNT = "mnt-ramdisk"
 # ---------------------------------------------------------------- building blocks
 
 
+def ramdisk_used(mount: str = RAMDISK_MOUNT) -> Column:
+    """Records of the bytes used on one mount."""
+    return (
+        (F.col("plugin") == F.lit("df"))
+        & (F.col("plugin_instance") == F.lit(mount))
+        & (F.col("type") == F.lit("df_complex"))
+        & (F.col("type_instance") == F.lit("used"))
+    )
+
+
 def snapshots_from_messages(
     messages: DataFrame,
     *,
@@ -61,7 +71,10 @@ def controller_trace(
     chunks of that length (for very long histories); by default each host
     is one ordered walk.
     """
-    acting = ctl.acting_windows(snapshots, settings, host_settings)
+    # only what the walk and the signals need goes through the shuffle by host
+    acting = ctl.acting_windows(snapshots, settings, host_settings).select(
+        "host", "window_start", "k", "pressure", "disk_used", "quota_bytes"
+    )
     start_size = None
     if start_sizes is not None:
         acting = acting.join(start_sizes, "host", "left").where(
@@ -143,13 +156,7 @@ def eviction_signals_single_mount(
     spark: SparkSession, tables_dir: str, mount: str = RAMDISK_MOUNT
 ) -> DataFrame:
     """Signals with used disk read from one mount's ``df_complex/used`` only."""
-    condition = (
-        (F.col("plugin") == F.lit("df"))
-        & (F.col("plugin_instance") == F.lit(mount))
-        & (F.col("type") == F.lit("df_complex"))
-        & (F.col("type_instance") == F.lit("used"))
-    )
-    snapshots = topic_snapshots(spark, tables_dir, disk_used_condition=condition)
+    snapshots = topic_snapshots(spark, tables_dir, disk_used_condition=ramdisk_used(mount))
     return signals_from_trace(controller_trace(snapshots)).select(*SIGNAL_COLUMNS)
 
 
@@ -295,7 +302,7 @@ def controller_parameter_sweep(
     replicated once per setting and every (setting, host) is walked as its
     own key: the walk partitions and sorts on (gain, target, host).
     """
-    from tierwatch.functions.controller import controller_terms, f32_lit
+    from tierwatch.functions.controller import controller_terms, eviction_bytes, f32_lit
 
     complete = materialize(snap.complete_snapshots(topic_snapshots(spark, tables_dir)))
     parts = []
@@ -320,19 +327,17 @@ def controller_parameter_sweep(
     for p in parts[1:]:
         acting_all = acting_all.unionByName(p)
     trace = ctl.run_controller(acting_all, DEFAULT_SETTINGS, keys=["gain", "target", "host"])
-    signals = ctl.signals_of(trace, keys=["gain", "target", "host"])
+    evicted = eviction_bytes(F.col("size_after"), F.col("pressure"), F.col("disk_used"), F.col("quota_bytes"))
     per_key = trace.groupBy("gain", "target", "host").agg(
-        F.max_by("size_after", "window_start").alias("final_size")
-    )
-    sig_stats = signals.groupBy("gain", "target", "host").agg(
-        F.count("*").alias("signals"), F.sum("evict_bytes").alias("evict_bytes_sum")
+        F.max_by("size_after", "window_start").alias("final_size"),
+        F.count_if("changed").alias("signals"),
+        F.sum(F.when(F.col("changed"), evicted)).alias("evict_bytes_sum"),
     )
     # every (setting, host) pair: each host row fans out over the few settings
     grid = F.array(*[F.struct(f32_lit(g).alias("gain"), f32_lit(r).alias("target")) for g in gains for r in targets])
     keys = complete.select("host").distinct().select("host", F.inline(grid))
     return (
         keys.join(per_key, ["gain", "target", "host"], "left")
-        .join(sig_stats, ["gain", "target", "host"], "left")
         .select(
             "gain",
             "target",

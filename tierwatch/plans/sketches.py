@@ -51,12 +51,12 @@ def free_memory_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFr
 def heavy_hitter_hosts_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hosts sending an outsized share of the topic's valid records.
 
-    Per-host counts are combined map-side, so the shuffle carries one row
-    per host and task; the counts (one row per host) are materialized once
-    and the total is a scalar subquery over them.
+    Copies of a record must count once. A distinct-count sketch of ``seq``
+    per host does that in one pass: only one small sketch per host and task
+    is shuffled, never the records. The total is that of the estimates.
     """
-    records = dec.distinct_valid_records(read_metric_messages(spark, tables_dir))
-    counts = materialize(records.groupBy("host").agg(F.count("*").alias("n")))
+    records = dec.valid_records(read_metric_messages(spark, tables_dir))
+    counts = materialize(records.groupBy("host").agg(F.approx_count_distinct("seq", DISTINCT_RSD).alias("n")))
     total = counts.select(F.sum("n")).scalar()
     share = F.col("n") / total
     return counts.where(share >= F.lit(HEAVY_SHARE)).select("host", share.cast("double").alias("share_estimate"))
