@@ -3,8 +3,10 @@
 A table key combines one key from each of two small collections of half keys,
 so 2 x 10 half keys of 4 minhashes give 100 tables of 8 minhashes: 80 minhash
 functions instead of 800. In every table bucket the most typical documents
-lead, and each member is compared with the leaders only, so a bucket of n
-documents costs n comparisons, not n squared.
+lead, and each member is compared with the leaders, so a bucket of copies
+costs as many comparisons as it has documents. Most documents are then in the
+component of their bucket's leaders. Those outside are compared with all
+members, block against block, so no link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ ROWS_PER_HALF = 4
 #: Members of each bucket that all its members are compared with.
 LEADERS = 3
 
+#: Documents compared with as many others at once, by their minhashes.
+BLOCK_DOCUMENTS = 256
+
 _SKETCH = "doc_id long, n_shingles long, digest1 long, digest2 long, halves array<long>, minhashes binary"
 
 
@@ -70,20 +75,48 @@ def _sketch(batch: pa.RecordBatch):
         )
 
 
-def _likely(batch: pa.RecordBatch):
-    """Keeps pairs whose minhashes agree about as often as a link's would.
+def _least_agreement(count: int) -> float:
+    """How many of ``count`` minhashes a linked pair shares, but for a chance of one in ten million.
 
     A link at the threshold agrees in 0.85 of the functions; the cut lies over
     five standard deviations below that.
     """
+    share = MIN_SHARED_PERCENT / 100
+    return share * count - 5.2 * (share * (1 - share) * count) ** 0.5
+
+
+def _signatures(minhashes: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(minhashes.to_pylist()), np.uint16).reshape(len(minhashes), -1)
+
+
+def _likely(batch: pa.RecordBatch):
+    """Keeps pairs whose minhashes agree about as often as a link's would."""
     if batch.num_rows:
-        a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(batch.num_rows, -1) for c in ("ma", "mb"))
-        share, count = MIN_SHARED_PERCENT / 100, a.shape[1]
-        cut = share * count - 5.2 * (share * (1 - share) * count) ** 0.5
-        keep = (a == b).sum(axis=1) >= cut
+        a, b = _signatures(batch.column("ma")), _signatures(batch.column("mb"))
+        keep = (a == b).sum(axis=1) >= _least_agreement(a.shape[1])
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
+def _likely_in_blocks(batch: pa.RecordBatch):
+    """Likely pairs between the documents of two blocks that lie in different components."""
+    for row in range(batch.num_rows):
+        left, right = (batch.column(side)[row].values for side in ("outside", "members"))
+        ids, components, signatures = zip(
+            *((x.field("doc_id").to_numpy(), x.field("component").to_numpy(), _signatures(x.field("minhashes"))) for x in (left, right))
+        )
+        agreed = np.zeros((len(left), len(right)), dtype=np.uint16)
+        for one, other in zip(signatures[0].T, signatures[1].T):
+            agreed += one[:, None] == other
+        likely = (agreed >= _least_agreement(signatures[0].shape[1])) & (components[0][:, None] != components[1])
+        # a set much smaller than the other can't hold enough of the union
+        sizes = [x.field("n_shingles").to_numpy() for x in (left, right)]
+        smaller, larger = np.minimum(sizes[0][:, None], sizes[1]), np.maximum(sizes[0][:, None], sizes[1])
+        likely &= 100 * smaller >= MIN_SHARED_PERCENT * larger
+        i, j = np.nonzero(likely)
+        a, b = ids[0][i], ids[1][j]
+        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+
+
 def _confirmed(batch: pa.RecordBatch):
     """Keeps pairs of texts whose full shingle sets overlap enough."""
     for part in text_chunks(batch, "text_b"):
@@ -96,12 +129,12 @@ def _confirmed(batch: pa.RecordBatch):
         yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of documents to compare: every bucket member with the bucket's leaders.
+def _tables(classes: DataFrame) -> DataFrame:
+    """The buckets of every document: doc_id, typical (how common its half keys are), fine and bucket.
 
     Half keys that one document alone holds can't meet in a table, so they form
-    no table keys. Each table also has a finer key of 12 minhashes, which gives
-    the subgroups of a large bucket leaders of their own.
+    no table keys. Each table also has a finer key of 12 minhashes (fine = 1),
+    which gives the subgroups of a large bucket leaders of their own.
     """
     following = F.element_at("halves", (F.col("side") + 1) % HALF_KEYS + 1)
     halves = classes.select("doc_id", "halves", F.posexplode("halves").alias("side", "half")).select(
@@ -117,11 +150,16 @@ def _candidates(classes: DataFrame) -> DataFrame:
             F.sum("holders").alias("typical"),
         )
     )
-    tables = materialize(
+    keys = F.array(F.xxhash64("u.half", "v"), F.xxhash64("u.half", "v", "u.next"))
+    return (
         live.select("doc_id", "typical", F.explode("u").alias("u"), "v")
         .select("doc_id", "typical", "u", F.explode("v").alias("v"))
-        .select("doc_id", "typical", F.explode(F.array(F.xxhash64("u.half", "v"), F.xxhash64("u.half", "v", "u.next"))).alias("bucket"))
+        .select("doc_id", "typical", F.posexplode(keys).alias("fine", "bucket"))
     )
+
+
+def _with_leaders(tables: DataFrame) -> DataFrame:
+    """Pairs (a, b) of documents to compare: every bucket member with the bucket's leaders."""
     order = Window.partitionBy("bucket").orderBy(F.desc("typical"), "doc_id")
     leaders = (
         tables.withColumn("rank", F.row_number().over(order))
@@ -132,6 +170,42 @@ def _candidates(classes: DataFrame) -> DataFrame:
     return tables.join(leaders, "bucket").where(ahead).select(F.col("doc_id").alias("a"), "b").distinct()
 
 
+def _between_components(tables: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Likely pairs (a, b) of documents that share a bucket but no component yet.
+
+    In each bucket the members outside its largest component meet all
+    members. Both sides come in blocks of bounded size, so a large bucket is
+    many small rows, and only likely pairs ever become rows.
+    """
+    placed = tables.where("fine = 0").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    members = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = (
+        members.groupBy("bucket", "component")
+        .agg(F.count("*").alias("size"))
+        .groupBy("bucket")
+        .agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.sum("size").alias("size"), F.count("*").alias("parts"))
+        .where("parts > 1")
+    )
+    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK_DOCUMENTS))
+    met = materialize(
+        members.join(mixed, "bucket")
+        .join(signatures, "doc_id")
+        .groupBy("bucket", (F.col("component") != F.col("largest")).alias("outside"), block.alias("block"))
+        .agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "minhashes")).alias("members"))
+    )
+    outside = met.where("outside").select("bucket", F.col("members").alias("outside"))
+    pairs = outside.join(met.select("bucket", "members"), "bucket").select("outside", "members")
+    return map_batches(pairs, _likely_in_blocks, "a long, b long").distinct()
+
+
+def _links(texts: DataFrame, likely: DataFrame) -> DataFrame:
+    """The pairs of ``likely`` whose full shingle sets overlap enough."""
+    compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    bodies = materialize(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    with_texts = likely.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
+    return map_batches(with_texts.select("a", "b", "text_a", "text_b"), _confirmed, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Near-duplicate components of ``docs`` (doc_id, text; other columns are ignored).
 
@@ -152,18 +226,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         filled.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.min_by("halves", "doc_id").alias("halves"), F.min_by("minhashes", "doc_id").alias("minhashes"))
     )
     signatures = classes.select("doc_id", "minhashes")
+    tables = materialize(_tables(classes))
     pairs = (
-        _candidates(classes)
+        _with_leaders(tables)
         .join(signatures.toDF("a", "ma"), "a")
         .join(signatures.toDF("b", "mb"), "b")
         .select("a", "b", "ma", "mb")
     )
     likely = materialize(map_batches(pairs, _likely, "a long, b long"))
-    compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bodies = materialize(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    with_texts = likely.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-    links = map_batches(with_texts.select("a", "b", "text_a", "text_b"), _confirmed, "a long, b long")
-    components = connected_components(links)
+    components = connected_components(_links(texts, likely))
+    tried = likely.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    missed = materialize(_between_components(tables, components, classes.select("doc_id", "n_shingles", "minhashes")).join(tried, ["a", "b"], "left_anti"))
+    joined = _links(texts, missed).union(components.select("node", "component"))
+    components = connected_components(joined)
     of_class = classes.join(components, classes.doc_id == components.node, "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id")
     )
