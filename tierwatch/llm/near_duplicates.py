@@ -7,7 +7,7 @@ lead, and each member is compared with the leaders, so a bucket of copies
 costs as many comparisons as it has documents. Most documents are then in the
 component of their bucket's leaders. Those outside meet all members by their
 minhashes, block against block, and are compared in full with the closest of
-each block. Rows grow with the documents of a bucket, never with its pairs.
+each block: at most three rows per document and block of 256 members.
 """
 
 from __future__ import annotations
