@@ -1,8 +1,9 @@
-"""Near duplicates on tables without links: empty, and with null, empty and repeated rows."""
+"""Near duplicates on tables with odd rows, and pairs of documents to compare."""
 
+import pyarrow as pa
 import pytest
 
-from tierwatch.llm.near_duplicates import near_duplicates
+from tierwatch.llm.near_duplicates import _likely_in_blocks, _sketch, near_duplicates
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (None, "a b"), (3, "a b"), (4, "A b"), (4, "A b")]])
@@ -11,3 +12,13 @@ def test_odd_rows_have_a_defined_result(spark, rows):
     want = {1: (0, 1, True), 2: (0, 2, True), None: (1, None, True), 3: (1, 3, True), 4: (1, 3, False)}
     assert len(found) == len(rows)
     assert all(tuple(r)[1:] == want[r.doc_id] for r in found)
+
+
+def test_every_likely_partner_is_compared():
+    """Five texts look equally close to document 1; any of them may be the linked one."""
+    texts = [" ".join(f"w{k}" if k != 7 * number else "new" for k in range(200)) for number in range(6)]
+    sketch = next(_sketch(pa.RecordBatch.from_pydict({"doc_id": range(1, 7), "text": texts})))
+    rows = [{"component": r["doc_id"], **r} for r in sketch.select(["doc_id", "n_shingles", "minhashes"]).to_pylist()]
+    blocks = pa.RecordBatch.from_pydict({"outside": [rows[:1]], "members": [rows]})
+    pairs = pa.Table.from_batches(_likely_in_blocks(blocks)).to_pylist()
+    assert sorted((p["a"], p["b"]) for p in pairs) == [(k, 1) for k in range(2, 7)]

@@ -6,8 +6,8 @@ functions instead of 800. In every table bucket the most typical documents
 lead, and each member is compared with the leaders, so a bucket of copies
 costs as many comparisons as it has documents. Most documents are then in the
 component of their bucket's leaders. Those outside meet all members by their
-minhashes, block against block, and are compared in full with the closest of
-each block: at most three rows per document and block of 256 members.
+minhashes, block against block, and are compared in full with every member
+that may be linked, so no link within a bucket is lost.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ ROWS_PER_HALF = 4
 #: Members of each bucket that all its members are compared with.
 LEADERS = 3
 
-#: Partners that a document outside its bucket's main component is compared with in full, per block.
-CLOSEST = 3
 #: Documents compared with as many others at once, by their minhashes.
 BLOCK_DOCUMENTS = 256
 
@@ -101,7 +99,7 @@ def _likely(batch: pa.RecordBatch):
 
 
 def _likely_in_blocks(batch: pa.RecordBatch):
-    """For each document of the outside block, its closest likely partners among members of other components."""
+    """All likely pairs between the documents of two blocks that lie in different components."""
     for row in range(batch.num_rows):
         left, right = (batch.column(side)[row].values for side in ("outside", "members"))
         ids, components, signatures = zip(
@@ -115,10 +113,8 @@ def _likely_in_blocks(batch: pa.RecordBatch):
         sizes = [x.field("n_shingles").to_numpy() for x in (left, right)]
         smaller, larger = np.minimum(sizes[0][:, None], sizes[1]), np.maximum(sizes[0][:, None], sizes[1])
         likely &= 100 * smaller >= MIN_SHARED_PERCENT * larger
-        agreed[~likely] = 0
-        closest = np.argsort(-agreed.astype(np.int32), axis=1, kind="stable")[:, :CLOSEST]
-        i, rank = np.nonzero(np.take_along_axis(agreed, closest, axis=1))
-        a, b = ids[0][i], ids[1][closest[i, rank]]
+        i, j = np.nonzero(likely)
+        a, b = ids[0][i], ids[1][j]
         yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
 
 
@@ -179,9 +175,8 @@ def _between_components(tables: DataFrame, components: DataFrame, signatures: Da
     """Likely pairs (a, b) of documents that share a bucket but no component yet.
 
     In each bucket the members outside its largest component meet all
-    members, in blocks of bounded size, and each keeps its closest partners
-    per block. A document usually shares many buckets with a partner, each with
-    other company, so a link shows up unless closer unlinked texts hide it in all.
+    members. Both sides come in blocks of bounded size, so a large bucket is
+    many small rows, and only likely pairs ever become rows.
     """
     placed = tables.where("fine = 0").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     members = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
