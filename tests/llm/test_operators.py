@@ -104,6 +104,22 @@ def test_benchmark_passages(spark):
     assert sorted(r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()) == [3, 4, 5]
 
 
+def test_passages_with_all_allowed_edits_are_found():
+    for size in (5, 16, 32, 40):
+        rng = np.random.default_rng(size)
+        items = rng.integers(0, 1 << 40, (250, size)).astype(str).tolist()
+        docs = []
+        for item in items:
+            words = item.copy()
+            for at in sorted(rng.choice(size, size // 5, replace=False), reverse=True):
+                words[at : at + 1] = [[], ["new"], ["new", words[at]]][rng.integers(3)]
+            around = rng.integers(0, 1 << 40, (2, int(rng.integers(20, 80)))).astype(str).tolist()
+            docs.append(" ".join(around[0] + words + around[1]))
+        index = decontamination.build_index(list(range(250)), [" ".join(item) for item in items])
+        found = {text for text, item, *_ in decontamination.find_passages(index, pa.array(docs)) if text == item}
+        assert len(found) >= 0.98 * 250
+
+
 def test_archives_round_trip_in_small_ranges(spark, tmp_path):
     pages = [(1, "http://a/", "é" * 700), (2, None, "é" * 700), (3, "http://b/", "short"), (4, "http://c/", "short"), (5, "http://d/", None)]
     files = warc.write_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path))

@@ -19,8 +19,9 @@ from tierwatch.sources.tables import read_table
 
 #: Share of a passage's words that may be inserted, deleted or replaced.
 MAX_EDITS = 0.2
-#: Random walks per window, keys sampled from each walk, and steps that a key samples.
-WALKS, KEYS, SAMPLED = 2, 4, 5
+#: Random walks per window, keys sampled from each walk, and steps that a key samples:
+#: enough to find at least 98 % of the copies that have all the allowed edits.
+WALKS, KEYS, SAMPLED = 2, 8, 5
 #: Passages with fewer words are not searched: they stand in too many clean texts.
 MIN_WORDS = 4
 #: Passages handled in one pass over the documents.
@@ -47,7 +48,7 @@ def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     A walk of ``size`` steps reads about half as many words. ``words`` must go
     on for ``size`` words after the last start.
     """
-    steps = _sampled_steps(size)
+    steps = _sampled_steps(size).tolist()
     out = np.empty((len(starts), WALKS * KEYS), dtype=np.uint64)
     for walk in range(WALKS):
         turns = np.random.default_rng([size, walk]).integers(0, 1 << 63, size, dtype=np.uint64) | np.uint64(1)
@@ -56,7 +57,7 @@ def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
         for step in range(size):
             word = words[at]
             for k in range(KEYS):
-                if step in steps[walk, k]:
+                if step in steps[walk][k]:
                     keys[k] = (keys[k] ^ word) * np.uint64(0x9E3779B97F4A7C15)
                     keys[k] ^= keys[k] >> np.uint64(29)
             at += (word * turns[step] >> np.uint64(63)).astype(np.int64)
@@ -116,7 +117,7 @@ def build_index(ids: list[int], texts: list[str]) -> PassageIndex:
 def _candidates(index: PassageIndex, size: int, words: np.ndarray) -> np.ndarray:
     """Distinct (word where the passage would begin, passage) of all colliding windows."""
     table, owners, offsets, seen = index.tables[size]
-    starts = np.arange(0, max(0, len(words) - size), max(1, size // 2))
+    starts = np.arange(0, max(0, len(words) - size), max(1, size // 8))
     keys = window_keys(words, starts, size)
     window, column = np.nonzero(seen[keys & np.uint64((1 << 20) - 1)])
     keys = keys[window, column]
