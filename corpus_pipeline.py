@@ -15,6 +15,9 @@ from tierwatch.llm import decontamination, near_duplicates, packing, secrets, to
 from tierwatch.sources.storage import new_work_dir
 from tierwatch.sources.tables import read_table
 
+#: Percentage of their five-word shingles that two documents share at least when one of them is left out.
+NEAR_COPY_PERCENT = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes documents that the toxicity model rejects."""
@@ -23,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    return near_duplicates.drop_near_duplicates(docs, NEAR_COPY_PERCENT)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

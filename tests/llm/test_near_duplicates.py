@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tierwatch.llm.near_duplicates import _likely_in_blocks, _sketch, near_duplicates
 
 
@@ -17,8 +18,15 @@ def test_odd_rows_have_a_defined_result(spark, rows):
 def test_every_likely_partner_is_compared():
     """Five texts look equally close to document 1; any of them may be the linked one."""
     texts = [" ".join(f"w{k}" if k != 7 * number else "new" for k in range(200)) for number in range(6)]
-    sketch = next(_sketch(pa.RecordBatch.from_pydict({"doc_id": range(1, 7), "text": texts})))
+    sketch = next(_sketch(pa.RecordBatch.from_pydict({"doc_id": range(1, 7), "text": texts}), half_keys=10))
     rows = [{"component": r["doc_id"], **r} for r in sketch.select(["doc_id", "n_shingles", "minhashes"]).to_pylist()]
     blocks = pa.RecordBatch.from_pydict({"outside": [rows[:1]], "members": [rows]})
-    pairs = pa.Table.from_batches(_likely_in_blocks(blocks)).to_pylist()
+    pairs = pa.Table.from_batches(_likely_in_blocks(blocks, percent=85)).to_pylist()
     assert sorted((p["a"], p["b"]) for p in pairs) == [(k, 1) for k in range(2, 7)]
+
+
+def test_the_corpus_keeps_one_of_two_texts_that_share_over_80_percent(spark):
+    words = [f"w{k}" for k in range(204)]
+    edited = [w if k not in (50, 100, 150, 180) else "new" for k, w in enumerate(words)]  # 180 of 220 shingles
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]

@@ -2,7 +2,7 @@
 
 A table key combines one key from each of two small collections of half keys,
 so 2 x 10 half keys of 4 minhashes give 100 tables of 8 minhashes: 80 minhash
-functions instead of 800. In every table bucket the most typical documents
+functions instead of 800. Lower thresholds take more half keys. In every table bucket the most typical documents
 lead, and each member is compared with the leaders, so a bucket of copies
 costs as many comparisons as it has documents. Most documents are then in the
 component of their bucket's leaders. Those outside meet all members by their
@@ -12,6 +12,9 @@ that may be linked, so no link within a bucket is lost.
 
 from __future__ import annotations
 
+import math
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -22,10 +25,11 @@ from tierwatch.sources.storage import materialize
 from tierwatch.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Percentage of the union that two sets must share.
+#: Percentage of the union that two sets must share, unless the caller sets another.
 MIN_SHARED_PERCENT = 85
-HALF_KEYS = 10
 ROWS_PER_HALF = 4
+#: Chance that two sets just at the threshold share no half key of one collection.
+MISSED = 1 / 1600
 #: Members of each bucket that all its members are compared with.
 LEADERS = 3
 
@@ -35,9 +39,14 @@ BLOCK_DOCUMENTS = 256
 _SKETCH = "doc_id long, n_shingles long, digest1 long, digest2 long, halves array<long>, minhashes binary"
 
 
-def _hash_functions() -> tuple[np.ndarray, np.ndarray]:
+def half_keys_for(percent: int) -> int:
+    """Half keys in each collection, so that links at the threshold meet in some table: 10 for 85 %, 15 for 80 %."""
+    return max(1, math.ceil(math.log(MISSED) / math.log1p(-min(percent / 100, 0.999) ** ROWS_PER_HALF)))
+
+
+def _hash_functions(half_keys: int) -> tuple[np.ndarray, np.ndarray]:
     rng = np.random.default_rng(7)
-    count = 2 * HALF_KEYS * ROWS_PER_HALF
+    count = 2 * half_keys * ROWS_PER_HALF
     draw = rng.integers(0, 1 << 32, (2, count), dtype=np.uint32)
     return (draw[0] | np.uint32(1))[:, None], draw[1][:, None]
 
@@ -50,18 +59,18 @@ def _minhashes(found: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np
     return out
 
 
-def _sketch(batch: pa.RecordBatch):
-    factors, shifts = _hash_functions()
+def _sketch(batch: pa.RecordBatch, half_keys: int):
+    factors, shifts = _hash_functions(half_keys)
     for chunk in text_chunks(batch):
         sets = shingles(split_words(chunk.column("text")), SHINGLE_WORDS)
         signatures = np.stack([_minhashes(s, factors, shifts) for s in sets])
-        rows = signatures.reshape(len(sets), 2 * HALF_KEYS, ROWS_PER_HALF).astype(np.uint64)
-        halves = np.broadcast_to(np.arange(2 * HALF_KEYS, dtype=np.uint64), rows.shape[:2])
+        rows = signatures.reshape(len(sets), 2 * half_keys, ROWS_PER_HALF).astype(np.uint64)
+        halves = np.broadcast_to(np.arange(2 * half_keys, dtype=np.uint64), rows.shape[:2])
         for k in range(ROWS_PER_HALF):
             halves = mix(halves * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
         digests = np.array([[s.sum(), mix(s).sum()] for s in sets], dtype=np.uint64).view(np.int64)
         lists = pa.ListArray.from_arrays(
-            pa.array(np.arange(len(sets) + 1) * 2 * HALF_KEYS, pa.int32()), pa.array(halves.reshape(-1).view(np.int64))
+            pa.array(np.arange(len(sets) + 1) * 2 * half_keys, pa.int32()), pa.array(halves.reshape(-1).view(np.int64))
         )
         yield pa.RecordBatch.from_arrays(
             [
@@ -76,13 +85,13 @@ def _sketch(batch: pa.RecordBatch):
         )
 
 
-def _least_agreement(count: int) -> float:
+def _least_agreement(count: int, percent: int) -> float:
     """How many of ``count`` minhashes a linked pair shares, but for a chance of one in ten million.
 
-    A link at the threshold agrees in 0.85 of the functions; the cut lies over
+    A link at the threshold agrees in that share of the functions; the cut lies over
     five standard deviations below that.
     """
-    share = MIN_SHARED_PERCENT / 100
+    share = percent / 100
     return share * count - 5.2 * (share * (1 - share) * count) ** 0.5
 
 
@@ -90,15 +99,15 @@ def _signatures(minhashes: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(minhashes.to_pylist()), np.uint16).reshape(len(minhashes), -1)
 
 
-def _likely(batch: pa.RecordBatch):
+def _likely(batch: pa.RecordBatch, percent: int):
     """Keeps pairs whose minhashes agree about as often as a link's would."""
     if batch.num_rows:
         a, b = _signatures(batch.column("ma")), _signatures(batch.column("mb"))
-        keep = (a == b).sum(axis=1) >= _least_agreement(a.shape[1])
+        keep = (a == b).sum(axis=1) >= _least_agreement(a.shape[1], percent)
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _likely_in_blocks(batch: pa.RecordBatch):
+def _likely_in_blocks(batch: pa.RecordBatch, percent: int):
     """All likely pairs between the documents of two blocks that lie in different components."""
     for row in range(batch.num_rows):
         left, right = (batch.column(side)[row].values for side in ("outside", "members"))
@@ -108,17 +117,17 @@ def _likely_in_blocks(batch: pa.RecordBatch):
         agreed = np.zeros((len(left), len(right)), dtype=np.uint16)
         for one, other in zip(signatures[0].T, signatures[1].T):
             agreed += one[:, None] == other
-        likely = (agreed >= _least_agreement(signatures[0].shape[1])) & (components[0][:, None] != components[1])
+        likely = (agreed >= _least_agreement(signatures[0].shape[1], percent)) & (components[0][:, None] != components[1])
         # a set much smaller than the other can't hold enough of the union
         sizes = [x.field("n_shingles").to_numpy() for x in (left, right)]
         smaller, larger = np.minimum(sizes[0][:, None], sizes[1]), np.maximum(sizes[0][:, None], sizes[1])
-        likely &= 100 * smaller >= MIN_SHARED_PERCENT * larger
+        likely &= 100 * smaller >= percent * larger
         i, j = np.nonzero(likely)
         a, b = ids[0][i], ids[1][j]
         yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
 
 
-def _confirmed(batch: pa.RecordBatch):
+def _confirmed(batch: pa.RecordBatch, percent: int):
     """Keeps pairs of texts whose full shingle sets overlap enough."""
     for part in text_chunks(batch, "text_b"):
         left = shingles(split_words(part.column("text_a")), SHINGLE_WORDS)
@@ -126,28 +135,28 @@ def _confirmed(batch: pa.RecordBatch):
         keep = []
         for x, y in zip(left, right):
             shared = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(100 * shared >= MIN_SHARED_PERCENT * (len(x) + len(y) - shared) and shared > 0)
+            keep.append(100 * shared >= percent * (len(x) + len(y) - shared) and shared > 0)
         yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _tables(classes: DataFrame) -> DataFrame:
+def _tables(classes: DataFrame, half_keys: int) -> DataFrame:
     """The buckets of every document: doc_id, typical (how common its half keys are), fine and bucket.
 
     Half keys that one document alone holds can't meet in a table, so they form
     no table keys. Each table also has a finer key of 12 minhashes (fine = 1),
     which gives the subgroups of a large bucket leaders of their own.
     """
-    following = F.element_at("halves", (F.col("side") + 1) % HALF_KEYS + 1)
+    following = F.element_at("halves", (F.col("side") + 1) % half_keys + 1)
     halves = classes.select("doc_id", "halves", F.posexplode("halves").alias("side", "half")).select(
-        "doc_id", "side", "half", F.when(F.col("side") < HALF_KEYS, following).alias("next")
+        "doc_id", "side", "half", F.when(F.col("side") < half_keys, following).alias("next")
     )
     shared = halves.groupBy("half").agg(F.count("*").alias("holders")).where("holders > 1")
     live = (
         halves.join(shared, "half")
         .groupBy("doc_id")
         .agg(
-            F.collect_list(F.when(F.col("side") < HALF_KEYS, F.struct("half", "next"))).alias("u"),
-            F.collect_list(F.when(F.col("side") >= HALF_KEYS, F.col("half"))).alias("v"),
+            F.collect_list(F.when(F.col("side") < half_keys, F.struct("half", "next"))).alias("u"),
+            F.collect_list(F.when(F.col("side") >= half_keys, F.col("half"))).alias("v"),
             F.sum("holders").alias("typical"),
         )
     )
@@ -171,7 +180,7 @@ def _with_leaders(tables: DataFrame) -> DataFrame:
     return tables.join(leaders, "bucket").where(ahead).select(F.col("doc_id").alias("a"), "b").distinct()
 
 
-def _between_components(tables: DataFrame, components: DataFrame, signatures: DataFrame) -> DataFrame:
+def _between_components(tables: DataFrame, components: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
     """Likely pairs (a, b) of documents that share a bucket but no component yet.
 
     In each bucket the members outside its largest component meet all
@@ -196,22 +205,22 @@ def _between_components(tables: DataFrame, components: DataFrame, signatures: Da
     )
     outside = met.where("outside").select("bucket", F.col("members").alias("outside"))
     pairs = outside.join(met.select("bucket", "members"), "bucket").select("outside", "members")
-    return map_batches(pairs, _likely_in_blocks, "a long, b long").distinct()
+    return map_batches(pairs, partial(_likely_in_blocks, percent=percent), "a long, b long").distinct()
 
 
-def _links(texts: DataFrame, likely: DataFrame) -> DataFrame:
+def _links(texts: DataFrame, likely: DataFrame, percent: int) -> DataFrame:
     """The pairs of ``likely`` whose full shingle sets overlap enough."""
     compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     bodies = materialize(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     with_texts = likely.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
-    return map_batches(with_texts.select("a", "b", "text_a", "text_b"), _confirmed, "a long, b long")
+    return map_batches(with_texts.select("a", "b", "text_a", "text_b"), partial(_confirmed, percent=percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = MIN_SHARED_PERCENT) -> DataFrame:
     """Near-duplicate components of ``docs`` (doc_id, text; other columns are ignored).
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased.
-    Two documents are linked when they share at least 85 % of the union of
+    Two documents are linked when they share at least ``percent`` % of the union of
     their distinct 5-word shingles; a text of one to four words counts as one
     shingle. Returns one row per input row: doc_id, n_shingles, component_id
     (the smallest doc_id reachable over links) and kept (doc_id equals
@@ -220,25 +229,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     repeat a doc_id should be copies; they get equal results.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = materialize(map_batches(texts, _sketch, _SKETCH))
+    half_keys = half_keys_for(percent)
+    sketches = materialize(map_batches(texts, partial(_sketch, half_keys=half_keys), _SKETCH))
     same = ["digest1", "digest2", "n_shingles"]
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(
         filled.groupBy(*same).agg(F.min("doc_id").alias("doc_id"), F.min_by("halves", "doc_id").alias("halves"), F.min_by("minhashes", "doc_id").alias("minhashes"))
     )
     signatures = classes.select("doc_id", "minhashes")
-    tables = materialize(_tables(classes))
+    tables = materialize(_tables(classes, half_keys))
     pairs = (
         _with_leaders(tables)
         .join(signatures.toDF("a", "ma"), "a")
         .join(signatures.toDF("b", "mb"), "b")
         .select("a", "b", "ma", "mb")
     )
-    likely = materialize(map_batches(pairs, _likely, "a long, b long"))
-    components = connected_components(_links(texts, likely))
+    likely = materialize(map_batches(pairs, partial(_likely, percent=percent), "a long, b long"))
+    components = connected_components(_links(texts, likely, percent))
     tried = likely.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    missed = materialize(_between_components(tables, components, classes.select("doc_id", "n_shingles", "minhashes")).join(tried, ["a", "b"], "left_anti"))
-    joined = _links(texts, missed).union(components.select("node", "component"))
+    between = _between_components(tables, components, classes.select("doc_id", "n_shingles", "minhashes"), percent)
+    missed = materialize(between.join(tried, ["a", "b"], "left_anti"))
+    joined = _links(texts, missed, percent).union(components.select("node", "component"))
     components = connected_components(joined)
     of_class = classes.join(components, classes.doc_id == components.node, "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id")
@@ -255,12 +266,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = MIN_SHARED_PERCENT) -> DataFrame:
     """``docs`` with one document of each near-duplicate component, all columns kept.
 
     Rows that repeat a doc_id are reduced to one.
     """
-    found = materialize(near_duplicates(docs))
+    found = materialize(near_duplicates(docs, percent))
     dropped = found.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
     repeated = found.where("kept and doc_id is not null").groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1")
     left = docs.join(dropped, docs.doc_id == dropped.dropped_id, "left_anti")
