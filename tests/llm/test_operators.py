@@ -120,6 +120,13 @@ def test_passages_with_all_allowed_edits_are_found():
         assert len(found) >= 0.98 * 250
 
 
+def test_passages_without_spaces_are_found():
+    item = "東京は日本の首都である"
+    index = decontamination.build_index([7], [item])
+    texts = pa.array([f"See:昨日{item}と聞いたx", "大阪は西の大きな都市", None, "plain words", item])
+    assert decontamination.find_passages(index, texts) == [(0, 0, 3, 13, 0), (4, 0, 0, 10, 0)]
+
+
 def test_archives_round_trip_in_small_ranges(spark, tmp_path):
     pages = [(1, "http://a/", "é" * 700), (2, None, "é" * 700), (3, "http://b/", "short"), (4, "http://c/", "short"), (5, "http://d/", None)]
     files = warc.write_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path))

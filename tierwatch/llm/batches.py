@@ -113,10 +113,28 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, word_bytes: np.ndarray = BY_SPACE, longest: int | None = None) -> Words:
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last bytes of the characters of scripts written without spaces.
+
+    These are Chinese and Japanese, Thai, Lao, Tibetan, Burmese and Khmer.
+    """
+    at = np.flatnonzero(data >= 0xE0)
+    lead, second = data[at], data[at + 1]
+    found = (lead >= 0xE3) & (lead <= 0xE9)
+    found |= (lead == 0xE0) & (second >= 0xB8)
+    found |= (lead == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F))
+    found |= (lead == 0xEF) & (second >= 0xA4) & (second <= 0xAB)
+    found |= (lead == 0xF0) & (second >= 0xA0)
+    return at[found], at[found] + np.where(lead[found] == 0xF0, 3, 2)
+
+
+def split_words(
+    texts: pa.Array, word_bytes: np.ndarray = BY_SPACE, longest: int | None = None, unspaced: bool = False
+) -> Words:
     """Words of every text, with A-Z lower-cased: maximal runs of ``word_bytes``.
 
     With ``longest``, a longer run counts as several words of that many bytes.
+    With ``unspaced``, each character of a script without spaces is a word.
     """
     data, offsets = text_bytes(texts)
     data = _LOWER[data]
@@ -127,6 +145,11 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = BY_SPACE, longest: int
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
+    if unspaced:
+        heads, tails = _unspaced(data)
+        opens[heads], closes[tails] = True, True
+        before, after = heads[heads > 0] - 1, tails[tails < len(data) - 1] + 1
+        closes[before], opens[after] = inside[before], inside[after]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     if longest and len(starts) and (ends - starts).max() > longest:
         pieces = -(-(ends - starts) // longest)

@@ -93,7 +93,7 @@ class PassageIndex(NamedTuple):
 
 
 def build_index(ids: list[int], texts: list[str]) -> PassageIndex:
-    found = split_words(pa.array(texts, pa.string()), LETTERS)
+    found = split_words(pa.array(texts, pa.string()), LETTERS, unspaced=True)
     words = [found.hashes[a:b] for a, b in zip(found.first[:-1], found.first[1:])]
     tables = {}
     for size in sorted({size_class(len(w)) for w in words if len(w) >= MIN_WORDS}):
@@ -130,7 +130,7 @@ def _candidates(index: PassageIndex, size: int, words: np.ndarray) -> np.ndarray
 
 def find_passages(index: PassageIndex, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
     """(text, passage, first word, last word, edits) of every occurrence within the allowed edits."""
-    found = split_words(texts, LETTERS)
+    found = split_words(texts, LETTERS, unspaced=True)
     out = []
     for size in index.tables:
         padded = np.concatenate([found.hashes, np.zeros(2 * size, dtype=np.uint64)])
@@ -158,8 +158,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Occurrences of ``benchmark`` texts (item_id, text) in ``docs`` (doc_id, text).
 
     Returns doc_id, item_id, first_word, last_word (from 0, words being runs of
-    letters and digits, any case) and edits: the words inserted, deleted or
-    replaced, at most a fifth of the passage's. Null and empty texts, and
+    letters and digits, any case, or single characters in scripts without
+    spaces) and edits: the words inserted, deleted or replaced, at most a fifth of the passage's. Null and empty texts, and
     passages of under four words, match nothing. Passages are taken in blocks, so
     a task never holds more than one block's keys, and every block meets every
     document.
