@@ -93,6 +93,14 @@ def test_licenses(spark):
     assert rows[2].labels == "apache,apache-2.0"
 
 
+def test_edited_notice_with_a_repeated_phrase_is_one_span():
+    phrase = "the above notice must be kept"
+    clauses = [" ".join(f"c{k}w{n}" for n in range(12)) for k in range(8)]
+    scanner = licenses.LicenseScanner([("own", " ".join(f"{phrase} {c}" for c in clauses))], {})
+    edited = " ".join(f"{phrase} always {c}" for c in clauses).encode().split()
+    assert scanner.spans(edited) == [("own", 0, len(edited) - 1, 1.0)]
+
+
 def test_benchmark_passages(spark):
     rng = np.random.default_rng(6)
     item, other = " ".join(f"w{k}" for k in range(40)), _text(rng, 50)

@@ -129,11 +129,13 @@ class LicenseScanner:
         """(label, first word, last word, share of the notice) of every covered notice."""
         known = bytes(map(self.automaton.words.__contains__, words))
         chains: dict[int, list[list[int]]] = {}
+        near: dict[int, list[list[int]]] = {}
         for run in self.run.finditer(known):
             for end, length, state in self.automaton.longest_matches(words[run.start() : run.end()], MIN_MATCH):
                 end += run.start()
                 for number, place in sorted(self.automaton.ends[state]):
-                    self._chain(chains.setdefault(number, []), end - length + 1, end, place - length + 1, place)
+                    own = chains.setdefault(number, []), near.setdefault(number, [])
+                    self._chain(*own, end - length + 1, end, place - length + 1, place)
         found = [
             (self.labels[number], first, last, covered / self.sizes[number])
             for number, own in chains.items()
@@ -143,18 +145,21 @@ class LicenseScanner:
         return sorted(found, key=lambda s: (s[1], s[2], s[0]))
 
     @staticmethod
-    def _chain(chains: list[list[int]], first: int, last: int, start: int, end: int) -> None:
-        """Appends a match to the notice's latest chain if it continues there, else begins a chain.
+    def _chain(chains: list[list[int]], near: list[list[int]], first: int, last: int, start: int, end: int) -> None:
+        """Appends a match to the notice's first chain that it continues, else begins a chain.
 
         A chain is [first word, last word, last place in the notice, words covered].
+        ``near`` holds those that a match can still reach; matches come in text order.
         """
-        for chain in chains[-4:]:
+        near[:] = [chain for chain in near if first - chain[1] - 1 <= MAX_GAP]
+        for chain in near:
             gap, jump = first - chain[1] - 1, start - chain[2] - 1
             overlap = max(0, -gap, -jump)
             if gap <= MAX_GAP and jump <= MAX_GAP and last > chain[1] and end > chain[2] and overlap <= last - first:
                 chain[1:] = [last, end, chain[3] + last - first + 1 - overlap]
                 return
-        chains.append([first, last, end, last - first + 1])
+        near.append([first, last, end, last - first + 1])
+        chains.append(near[-1])
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
