@@ -68,6 +68,17 @@ def test_value_truncation_and_exactness(spark):
     assert vals == [2147483648, 9007199254740993, 12, 1500, 0]
 
 
+def test_exponent_notation_is_exact(spark):
+    numbers = ["9007199254740993e0", "-90071992547409939E-1", "9.223372036854775807e18", "9.3e18", "1e400", "1.5e-3"]
+    bodies = [BODY.replace("2147483648", f"{n}, 2.5, {n}") for n in numbers]
+    rows = dec.decode_all_objects(kafka_frame(spark, [f"[{b}]" for b in bodies] + [bodies[0], f"[{BODY},{bodies[0]}]"])).orderBy("seq", "pos")
+    exact = 9007199254740993
+    assert [r.value for r in rows.collect()] == [exact, -exact, 2**63 - 1, 0, exact, 2147483648, exact]
+    at = FULL.replace("1704067200.9", "1.704067200326e9")
+    row = dec.decode_records(kafka_frame(spark, [at]), with_exact_time=True).first()
+    assert (row.time_ms, row.time_exact_ms) == (1704067200000, 1704067200326)
+
+
 def test_time_is_truncated_to_whole_seconds(spark):
     row = dec.decode_metrics(kafka_frame(spark, [FULL])).first()
     assert row.time_ms == 1704067200000

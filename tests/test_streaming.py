@@ -86,3 +86,76 @@ def test_stream_equals_batch_up_to_final_watermark(spark, small_dir):
     snap_stream = jobs.host_snapshots_stream(spark, small_dir)
     closed_snaps = snaps.where(F.col("window_start") + F.expr("INTERVAL 1 SECOND") <= F.lit(w))
     assert snap_stream.exceptAll(closed_snaps).count() == 0 and closed_snaps.exceptAll(snap_stream).count() == 0
+
+
+def windows(host, readings):
+    """Records of (second, free memory, used disk), made up for the tests."""
+    for second, free, used in readings:
+        yield metric_json(host=host, value=free, time=EPOCH + second + 0.1)
+        yield metric_json(host=host, plugin="df", plugin_instance="mnt-ramdisk", type_="df_complex",
+                          type_instance="used", value=used, time=EPOCH + second + 0.2)
+
+
+def dump(spark, folder, batch, payloads, first_offset=0):
+    path = os.path.join(folder, f"batch={batch}")
+    kafka_frame(spark, list(payloads), start_offset=first_offset).coalesce(1).write.parquet(path)
+
+
+def test_extreme_disk_reading_leaves_other_hosts_alone(spark, tmp_path):
+    calm = list(windows("calm", [(s, 0, 1 << 30) for s in range(6)]))
+    wild = list(windows("wild", [(0, 0, -(1 << 63)), (1, 0, (1 << 63) - 1), (2, -(1 << 63), 5)]))
+    got = {}
+    for name, payloads in (("alone", calm), ("both", calm + wild)):
+        dump(spark, str(tmp_path / name), 0, payloads)
+        stream = read_topic_stream(spark, str(tmp_path / name), recursiveFileLookup="true")
+        jobs.run_signal_stream(spark, stream, str(tmp_path / f"{name}-work"))
+        got[name] = sorted(map(tuple, jobs.read_signals(spark, str(tmp_path / f"{name}-work")).collect()))
+    assert got["alone"] and got["alone"] == [s for s in got["both"] if s[0] == "calm"]
+    assert [s[3] for s in got["both"] if s[0] == "wild"][0] == (1 << 63) - 1
+    from tierwatch.plans.monitor import monitor_signals
+
+    batch = monitor_signals(kafka_frame(spark, calm + wild)).where(F.unix_seconds("window_start") < EPOCH + 4)
+    assert sorted(map(tuple, batch.collect())) == [s for s in got["both"] if s[1].replace(tzinfo=dt.timezone.utc).timestamp() < EPOCH + 4]
+
+
+def test_silence_alarms(spark, tmp_path):
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    batches = [
+        [("a", 0), ("b", 0), ("b", 8), ("a", 10)],  # ten seconds apart: no silence
+        [("tick", 16)],
+        [("tick", 20)],  # b is silent since 8
+        [("b", 30), ("a", 40), ("tick", 41)],  # so is a since 10, then b since 30
+        [("tick", 60)],
+    ]
+    seen = []
+    for k, batch in enumerate(batches):
+        payloads = [p for host, s in batch for p in (windows(host, [(s, 1, 1)]) if host != "tick" else [metric_json(host="tick", time=EPOCH + s)])]
+        dump(spark, source, k, payloads, 100 * k)
+        # every batch is a run of its own, so all alarms survive a restart
+        jobs.run_silence_alarms(spark, read_topic_stream(spark, source, recursiveFileLookup="true"), work)
+        rows = jobs.read_alarms(spark, work).select("host", F.unix_seconds("silent_since") - EPOCH, F.unix_seconds("alarm_time") - EPOCH)
+        seen.append(sorted(map(tuple, rows.collect())))
+    assert seen[1] == [] and seen[2] == [("b", 8, 19)]
+    assert seen[-1] == [("a", 10, 21), ("a", 40, 51), ("b", 8, 19), ("b", 30, 41)]
+
+
+def test_a_batch_run_continues_from_the_stopped_monitor(spark, small_dir):
+    from tierwatch.plans import monitor, reports
+    from tierwatch.streaming.saved_sizes import stored_sizes_from_state
+
+    sizes = stored_sizes_from_state(spark, small_dir)
+    last = reports.host_snapshots(spark, small_dir).agg(F.max("window_start")).first()[0] - dt.timedelta(seconds=1)
+    starts = sizes.select("host", F.col("size_bytes").alias("start_size"), F.col("window_start").alias("after"))
+    resumed = monitor.signals_from_trace(monitor.controller_trace(monitor.topic_snapshots(spark, small_dir), start_sizes=starts))
+    rest = monitor.eviction_signals(spark, small_dir).where(F.col("window_start") + F.expr("INTERVAL 1 SECOND") > F.lit(last))
+    assert sizes.count() and sorted(map(tuple, resumed.collect())) == sorted(map(tuple, rest.collect()))
+
+
+def test_saved_sizes_keep_the_latest_of_each_host(spark, tmp_path):
+    from tierwatch.plans.monitor import new_checkpoint_rows, read_saved_sizes, save_sizes
+
+    path, at = str(tmp_path / "sizes"), lambda s: dt.datetime(2026, 1, 1, 0, 0, s)
+    assert read_saved_sizes(spark, path) is None
+    for k, rows in enumerate([[("a", at(1), 10), ("b", at(5), 20)], [("a", at(2), 30), ("b", at(3), 40), ("c", at(1), 50)]]):
+        save_sizes(spark, new_checkpoint_rows(spark.createDataFrame(rows, "host string, window_start timestamp, size_bytes long"), 100 * k), path)
+    assert sorted((r.host, r.size_bytes) for r in read_saved_sizes(spark, path).collect()) == [("a", 30), ("b", 20), ("c", 50)]

@@ -116,9 +116,28 @@ def _is_string(kind: Column) -> Column:
     return kind == F.lit("STRING")
 
 
-def metric_fields(rec: Column) -> tuple[list[Column], Column]:
+# Numbers in exponent notation become binary floating-point numbers when a
+# variant is parsed; these shapes read the same text as exact decimals.
+WRITTEN_SHAPE = "array<struct<values:array<decimal(38,18)>,time:decimal(38,18)>>"
+WRITTEN_AMOUNTS_SHAPE = "array<struct<values:array<decimal(38,12)>>>"
+
+
+def written_numbers(payload: Column, pos: Column | int = 0, shape: str = WRITTEN_SHAPE) -> Column:
+    """The numbers of the metric object at ``pos`` as they are written in the payload."""
+    return F.get(F.from_json(payload.cast("string"), shape), pos)
+
+
+def _as_written(v: Column, kind: str, written: Column) -> Column:
+    """A number as ``kind``; only one in exponent notation is looked up in the payload's text."""
+    parsed = F.try_variant_get(v, "$", kind)
+    return F.when(_kind(v) == "DOUBLE", F.coalesce(written.try_cast(kind), parsed)).otherwise(parsed)
+
+
+def metric_fields(rec: Column, written: Column) -> tuple[list[Column], Column]:
     """Decoded fields of a metric record (from ``as_record``), and why it is invalid (null when valid).
 
+    ``written`` holds the record's numbers as written (from ``written_numbers``).
+
     Valid when ``values`` is a non-empty array whose first element is a
     number that fits a signed 64-bit integer after truncation toward zero,
     ``dstypes`` and ``dsnames`` start with a string, ``time`` and ``interval``
@@ -128,8 +147,8 @@ def metric_fields(rec: Column) -> tuple[list[Column], Column]:
     out only for the rare invalid record.
     """
     first_value = F.get(rec["values"], 0)
-    value = F.try_variant_get(first_value, "$", "bigint")
-    time_s = F.try_variant_get(rec["time"], "$", "bigint")
+    value = _as_written(first_value, "bigint", F.get(written["values"], 0))
+    time_s = _as_written(rec["time"], "bigint", written["time"])
     dstype, dsname = F.get(rec["dstypes"], 0), F.get(rec["dsnames"], 0)
     checks = [
         (rec.isNotNull(), "not_a_metric_object"),
@@ -161,31 +180,37 @@ def metric_fields(rec: Column) -> tuple[list[Column], Column]:
     return fields, reason
 
 
-def value_arrays(rec: Column) -> list[Column]:
-    """The whole ``values``, ``dstypes`` and ``dsnames`` arrays of a metric record."""
+def value_arrays(rec: Column, amounts: Column) -> list[Column]:
+    """The whole ``values``, ``dstypes`` and ``dsnames`` arrays of a metric record.
+
+    ``amounts_written`` has the values as written, where one is in exponent notation.
+    """
 
     def strings(arr: Column) -> Column:
         return F.transform(arr, lambda e: F.when(_is_string(_kind(e)), F.try_variant_get(e, "$", "string")))
 
     return [
         rec["values"].alias("values_all"),
+        F.when(F.exists(rec["values"], lambda v: _kind(v) == "DOUBLE"), amounts["values"]).alias("amounts_written"),
         strings(rec["dstypes"]).alias("dstypes_all"),
         strings(rec["dsnames"]).alias("dsnames_all"),
     ]
 
 
-def exact_amount(element: Column) -> Column:
+def exact_amount(element: Column, written: Column) -> Column:
     """A JSON number exactly as written, rounded half away from zero to 12 decimals.
 
+    ``written`` is its decimal form for a number in exponent notation.
+
     Null when the element is not a number or needs more than 26 integer digits.
     """
     return F.when(
         _is_number(F.schema_of_variant(element)),
-        F.try_variant_get(element, "$", "decimal(38,12)"),
+        _as_written(element, "decimal(38,12)", written),
     )
 
 
-def exact_time_ms(rec: Column) -> Column:
+def exact_time_ms(rec: Column, written: Column) -> Column:
     """The record's ``time`` in milliseconds, exact from its decimal text, truncated toward zero."""
-    t = F.try_variant_get(rec["time"], "$", "decimal(38,18)")
+    t = _as_written(rec["time"], "decimal(38,18)", written["time"])
     return (t * F.lit(1000)).cast("long")

@@ -18,7 +18,9 @@ from tierwatch.functions.decode import (
     all_records,
     as_record,
     exact_time_ms,
+    WRITTEN_AMOUNTS_SHAPE,
     value_arrays,
+    written_numbers,
     first_object,
     metric_fields,
     document_of,
@@ -78,11 +80,13 @@ def decode_records(
     else:
         recs = docs.select(*carried, F.explode_outer(F.array(as_record(first_object(F.col("_doc"))))).alias("_rec"))
         extra = []
-    fields, reason = metric_fields(F.col("_rec"))
+    pos = F.col("pos") if all_objects else 0
+    written = written_numbers(F.col("payload"), pos)
+    fields, reason = metric_fields(F.col("_rec"), written)
     if with_exact_time:
-        extra.append(exact_time_ms(F.col("_rec")).alias("time_exact_ms"))
+        extra.append(exact_time_ms(F.col("_rec"), written).alias("time_exact_ms"))
     if with_arrays:
-        extra += value_arrays(F.col("_rec"))
+        extra += value_arrays(F.col("_rec"), written_numbers(F.col("payload"), pos, WRITTEN_AMOUNTS_SHAPE))
     pre_reason = F.col("_payload_reason")
     return recs.select(
         *fields,

@@ -9,6 +9,7 @@ Python, on at most one row per host and second.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tierwatch.operators.decode import decode_records, valid_records
 from tierwatch.operators.fleet import checkpoint_per_host, inventory_settings
 from tierwatch.sources.tables import read_host_inventory, read_size_checkpoints
 from tierwatch.sources.sinks import signal_records, write_topic
-from tierwatch.sources.storage import materialize
+from tierwatch.sources.storage import materialize, new_work_dir
 from tierwatch.sources.topic import RECORD_IDENTITY, read_metric_messages
 
 SIGNAL_COLUMNS = ["host", "window_start", "size_bytes", "evict_bytes"]
@@ -176,27 +177,65 @@ def eviction_signals_by_inventory(spark: SparkSession, tables_dir: str) -> DataF
 
 def resume_eviction_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Signals of a restart: each host continues from its latest saved size."""
-    latest = checkpoint_per_host(read_size_checkpoints(spark, tables_dir))
-    starts = latest.select(
+    saved = read_size_checkpoints(spark, tables_dir)
+    trace = materialize(controller_trace(topic_snapshots(spark, tables_dir), start_sizes=_starts(saved)))
+    path = os.path.join(new_work_dir(spark, "resumed-sizes"), "size_checkpoints")
+    save_sizes(spark, saved.unionByName(final_checkpoint_rows(trace, next_checkpoint_id(saved))), path)
+    return signals_from_trace(trace).select(*SIGNAL_COLUMNS)
+
+
+def _starts(checkpoints: DataFrame) -> DataFrame:
+    """Where each host continues: its latest saved size, after the window that it includes."""
+    return checkpoint_per_host(checkpoints).select(
         "host", F.col("size_bytes").alias("start_size"), F.col("window_start").alias("after")
     )
-    trace = controller_trace(topic_snapshots(spark, tables_dir), start_sizes=starts)
-    return signals_from_trace(trace).select(*SIGNAL_COLUMNS)
 
 
-def final_checkpoint_rows(trace: DataFrame, first_id: Column | int = 0) -> DataFrame:
-    """Each host's final size and last acting window, as new size_checkpoints rows.
+def next_checkpoint_id(checkpoints: DataFrame) -> int:
+    return checkpoints.select(F.coalesce(F.max("checkpoint_id") + 1, F.lit(0))).first()[0]
 
-    Ids are ``first_id`` plus a unique increasing number, assigned without a
-    shuffle; the newest window_start of a host is the size it resumes from.
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    """Versions of a stored table of saved sizes that were written to the end."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "version=*/_SUCCESS")
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hadoop)
+    return sorted(int(f.getPath().getParent().getName().split("=")[1]) for f in files or [])
+
+
+def read_saved_sizes(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version of the saved sizes in ``path``, a row per host; None if there is none."""
+    versions = _versions(spark, path)
+    return spark.read.parquet(os.path.join(path, f"version={versions[-1]}")) if versions else None
+
+
+def save_sizes(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Upsert size_checkpoints rows into the saved sizes in ``path``: each host keeps its latest.
+
+    The merged table is written as a new version beside the old ones. Readers
+    take the newest complete one, so a run that fails midway changes nothing.
     """
+    stored, versions = read_saved_sizes(spark, path), _versions(spark, path)
+    merged = checkpoint_per_host(rows if stored is None else stored.unionByName(rows))
+    merged.write.parquet(os.path.join(path, f"version={versions[-1] + 1 if versions else 0}"))
+
+
+def final_checkpoint_rows(trace: DataFrame, first_id: int = 0) -> DataFrame:
+    """Each host's final size and last acting window, as new size_checkpoints rows."""
     last = trace.groupBy("host").agg(
         F.max("window_start").alias("window_start"),
         F.max_by("size_after", "window_start").alias("size_bytes"),
     )
-    start = first_id if isinstance(first_id, Column) else F.lit(first_id)
-    return last.select(
-        (start + F.monotonically_increasing_id()).cast("long").alias("checkpoint_id"),
+    return new_checkpoint_rows(last, first_id)
+
+
+def new_checkpoint_rows(sizes: DataFrame, first_id: int = 0) -> DataFrame:
+    """(host, window_start, size_bytes) as size_checkpoints rows written now.
+
+    Ids are ``first_id`` plus a unique increasing number, assigned without a
+    shuffle; the newest window_start of a host is the size it resumes from.
+    """
+    return sizes.select(
+        (F.lit(first_id) + F.monotonically_increasing_id()).cast("long").alias("checkpoint_id"),
         "host",
         "window_start",
         F.col("size_bytes").cast("long").alias("size_bytes"),
@@ -225,7 +264,7 @@ def run_eviction_signals(
     ``signals_path`` and ``host<TAB>bytes`` records to the output topic (or
     ``lines_path``). With ``checkpoints`` every host resumes from its latest
     saved size, and with ``checkpoints_path`` each host's final size and last
-    window are appended there for the next run.
+    window are upserted there for the next run (``read_saved_sizes``).
     """
     decoded = decode_records(messages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -234,12 +273,7 @@ def run_eviction_signals(
             "seq", "partition", "offset", "timestamp", F.col("payload").alias("value"), "reason"
         ).write.mode("append").parquet(rejects_path)
         snapshots = snap.host_snapshots(decoded.where(F.col("reason").isNull()))
-        starts = None
-        if checkpoints is not None:
-            latest = checkpoint_per_host(checkpoints)
-            starts = latest.select(
-                "host", F.col("size_bytes").alias("start_size"), F.col("window_start").alias("after")
-            )
+        starts = None if checkpoints is None else _starts(checkpoints)
         trace = controller_trace(snapshots, settings, start_sizes=starts, chunk_seconds=chunk_seconds).persist(
             StorageLevel.MEMORY_AND_DISK
         )
@@ -247,10 +281,8 @@ def run_eviction_signals(
         signals.write.mode("append").parquet(signals_path)
         write_topic(signal_records(signals), path=lines_path, bootstrap_servers=bootstrap_servers, topic=topic_out)
         if checkpoints_path is not None:
-            first_id = 0
-            if checkpoints is not None:
-                first_id = checkpoints.select(F.coalesce(F.max("checkpoint_id") + 1, F.lit(0))).scalar()
-            final_checkpoint_rows(trace, first_id).write.mode("append").parquet(checkpoints_path)
+            first_id = 0 if checkpoints is None else next_checkpoint_id(checkpoints)
+            save_sizes(spark, final_checkpoint_rows(trace, first_id), checkpoints_path)
         trace.unpersist()
     finally:
         decoded.unpersist()

@@ -13,10 +13,10 @@ from tierwatch.operators import snapshots as snap
 from tierwatch.operators.fleet import normalized_host
 from tierwatch.sources.topic import RECORD_IDENTITY, read_metric_messages, seq_of, topic_records
 
-# Columns written by the export, in record order.
 # Offsets of one partition that are searched for gaps together.
 OFFSET_RANGE = 1 << 20
 
+# Columns written by the export, in record order.
 EXPORT_COLUMNS = [
     "value", "dstype", "dsname", "time_ms", "interval",
     "host", "plugin", "plugin_instance", "type", "type_instance",
@@ -73,13 +73,13 @@ def metric_values_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _metrics(spark, tables_dir, with_arrays=True)
     exploded = records.select(
         "seq", "host", "plugin", "plugin_instance", "type", "type_instance", "event_time",
-        "dstypes_all", "dsnames_all",
+        "dstypes_all", "dsnames_all", "amounts_written",
         F.posexplode("values_all").alias("value_index", "_element"),
     )
     return exploded.select(
         "seq",
         F.col("value_index").cast("int").alias("value_index"),
-        exact_amount(F.col("_element")).alias("amount"),
+        exact_amount(F.col("_element"), F.get("amounts_written", F.col("value_index"))).alias("amount"),
         F.try_element_at("dstypes_all", F.col("value_index") + 1).alias("dstype"),
         F.try_element_at("dsnames_all", F.col("value_index") + 1).alias("dsname"),
         "host", "plugin", "plugin_instance", "type", "type_instance", "event_time",

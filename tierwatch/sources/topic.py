@@ -32,6 +32,10 @@ RECORD_IDENTITY = ["topic", "partition", "offset"]
 SEQ_PARTITION_FACTOR = 65536
 
 
+#: Session setting: tasks to which records of a dump are dealt before decoding (unset or 0: as its files split).
+SPREAD_SETTING = "spark.tierwatch.topic.spread"
+
+
 def seq_of(offset: Column, partition: Column) -> Column:
     """Arrival order key: offset * 65536 + partition."""
     return offset.cast("long") * F.lit(SEQ_PARTITION_FACTOR) + partition.cast("long")
@@ -43,9 +47,11 @@ def read_topic_dump(spark: SparkSession, path: str, spread: int | None = None) -
     Parquet splits no finer than a row group. For a dump written as a few big row
     groups, ``spread`` deals the records round-robin to that many tasks before
     they are decoded, at the price of one shuffle of the raw payloads. It is off by
-    default: the plan never depends on the size of the dump or the cluster.
+    default: the plan never depends on the size of the dump or the cluster. The session
+    setting SPREAD_SETTING turns it on for all jobs over dumps.
     """
     messages = spark.read.schema(KAFKA_SCHEMA).parquet(path)
+    spread = spread or int(spark.conf.get(SPREAD_SETTING, "0"))
     return messages.repartition(spread) if spread else messages
 
 

@@ -28,6 +28,7 @@ def parse(argv: list[str] | None = None) -> tuple[argparse.Namespace, dict[str,
     parser.add_argument("--work", required=True, help="shared folder for checkpoints, signals and rejects")
     parser.add_argument("--delay", default=WATERMARK_DELAY, help="how far the watermark stays behind")
     parser.add_argument("--every", default="1 second", help="time between micro-batches")
+    parser.add_argument("--starting-offsets", default="earliest", help="where the first run begins to read a Kafka topic: earliest, latest or offsets as JSON")
     parser.add_argument("--topic-partitions", type=int, help="partitions of the output topic, to keep hosts in order")
     args, rest = parser.parse_known_args(argv)
     if len(rest) % 2 or not all(name.startswith("--") for name in rest[::2]):
@@ -40,7 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName("tierwatch-monitor").getOrCreate()
     servers = properties.get("bootstrap.servers")
     if servers:
-        messages = read_topic_stream(spark, bootstrap_servers=servers, topic=args.topic_in, **kafka_options(properties))
+        options = kafka_options(properties) | {"startingOffsets": args.starting_offsets}
+        messages = read_topic_stream(spark, bootstrap_servers=servers, topic=args.topic_in, **options)
     else:
         messages = read_topic_stream(spark, args.topic_in)
     run_live_monitor(

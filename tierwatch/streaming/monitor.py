@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from tierwatch.config import DEFAULT_SETTINGS, WATERMARK_DELAY, WINDOW, ControllerSettings
+from tierwatch.functions.controller import LONG_MAX, LONG_MIN
 from tierwatch.operators import controller as ctl
 from tierwatch.operators import decode as dec
 from tierwatch.operators import snapshots as snap
@@ -55,14 +56,22 @@ def snapshot_stream(messages: DataFrame, delay: str = WATERMARK_DELAY, window: s
     return agg.select("host", F.col("w.start").alias("window_start"), *snap.SNAPSHOT_COLUMNS[2:])
 
 
+# What the state store keeps per host: the size, and the start of the last window that was judged.
+SIZE_STATE = T.StructType([T.StructField("bytes", T.LongType()), T.StructField("window_micros", T.LongType())])
+
+
 class TierSizeController(StatefulProcessor):
-    """Per-host tier size across micro-batches: emits a signal when it changes."""
+    """Per-host tier size across micro-batches: emits a signal when it changes.
+
+    Eviction amounts saturate at 64 bits, so an extreme disk reading of one host
+    can't fail the stream for all.
+    """
 
     def __init__(self, settings: ControllerSettings = DEFAULT_SETTINGS):
         self.settings = settings
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self.size = handle.getValueState("size", T.StructType([T.StructField("bytes", T.LongType())]))
+        self.size = handle.getValueState("size", SIZE_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         windows = pd.concat(list(rows), ignore_index=True).sort_values("window_start", kind="stable")
@@ -75,8 +84,9 @@ class TierSizeController(StatefulProcessor):
             n = min(q, max(0, size + int(k) * b))
             if n != size:
                 size = n
-                out.append((key[0], w, n, q - n + (q - int(disk_used) if pressure else 0)))
-        self.size.update((size,))
+                evict = q - n + (q - int(disk_used) if pressure else 0)
+                out.append((key[0], w, n, min(LONG_MAX, max(LONG_MIN, evict))))
+        self.size.update((size, int(windows["window_micros"].iloc[-1])))
         yield pd.DataFrame(out, columns=["host", "window_start", "size_bytes", "evict_bytes"])
 
     def close(self) -> None:
@@ -88,7 +98,7 @@ def signal_stream(
 ) -> DataFrame:
     """Eviction signals of a stream of Kafka records."""
     acting = ctl.acting_windows(snapshot_stream(messages, delay), settings)
-    steps = acting.select("host", "window_start", "k", "pressure", "disk_used")
+    steps = acting.select("host", "window_start", F.unix_micros("window_start").alias("window_micros"), "k", "pressure", "disk_used")
     return steps.groupBy("host").transformWithStateInPandas(
         statefulProcessor=TierSizeController(settings),
         outputStructType=SIGNAL_SCHEMA,
