@@ -5,9 +5,9 @@ so 2 x 10 half keys of 4 minhashes give 100 tables of 8 minhashes: 80 minhash
 functions instead of 800. Lower thresholds take more half keys. In every table bucket the most typical documents
 lead, and each member is compared with the leaders, so a bucket of copies
 costs as many comparisons as it has documents. Most documents are then in the
-component of their bucket's leaders. Those outside meet all members by their
-minhashes, block against block, and are compared in full with every member
-that may be linked, so no link within a bucket is lost.
+component of their bucket's leaders. Those outside meet all members with their
+full shingle sets, block against block, so no link within a bucket is lost, while
+only links that join components ever become rows.
 """
 
 from __future__ import annotations
@@ -33,8 +33,10 @@ MISSED = 1 / 1600
 #: Members of each bucket that all its members are compared with.
 LEADERS = 3
 
-#: Documents compared with as many others at once, by their minhashes.
-BLOCK_DOCUMENTS = 256
+#: Shingles of a block of documents that is compared with another block (a longer document is a block of its own).
+BLOCK_SHINGLES = 100_000
+#: Distinct shingles that two blocks are compared by at once.
+COMPARED_AT_ONCE = 8192
 
 _SKETCH = "doc_id long, n_shingles long, digest1 long, digest2 long, halves array<long>, minhashes binary"
 
@@ -107,24 +109,60 @@ def _likely(batch: pa.RecordBatch, percent: int):
         yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _likely_in_blocks(batch: pa.RecordBatch, percent: int):
-    """All likely pairs between the documents of two blocks that lie in different components."""
+def _shingle_sets(batch: pa.RecordBatch):
+    """Each text's full shingle set, as sorted 64-bit hashes."""
+    for chunk in text_chunks(batch):
+        sets = shingles(split_words(chunk.column("text")), SHINGLE_WORDS)
+        yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array([x.tobytes() for x in sets], pa.binary())], names=["doc_id", "hashes"])
+
+
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set on the left shares with each on the right."""
+    flat = [np.concatenate(sets) for sets in (left, right)]
+    common = np.intersect1d(*flat)
+    places, rows = [], []
+    for sets, values in zip((left, right), flat):
+        at = np.minimum(np.searchsorted(common, values), max(len(common) - 1, 0))
+        found = common[at] == values if len(common) else np.zeros(len(values), dtype=bool)
+        places.append(at[found])
+        rows.append(np.repeat(np.arange(len(sets)), [len(s) for s in sets])[found])
+    out = np.zeros((len(left), len(right)), dtype=np.float32)
+    for start in range(0, len(common), COMPARED_AT_ONCE):
+        held = []
+        for sets, place, row in zip((left, right), places, rows):
+            part = (place >= start) & (place < start + COMPARED_AT_ONCE)
+            held.append(np.zeros((len(sets), COMPARED_AT_ONCE), dtype=np.float32))
+            held[-1][row[part], place[part] - start] = 1
+        out += held[0] @ held[1].T
+    return out.astype(np.int64)
+
+
+def _links_between_blocks(batch: pa.RecordBatch, percent: int):
+    """Enough links between the documents of two blocks to join all components that any link joins."""
     for row in range(batch.num_rows):
-        left, right = (batch.column(side)[row].values for side in ("outside", "members"))
-        ids, components, signatures = zip(
-            *((x.field("doc_id").to_numpy(), x.field("component").to_numpy(), _signatures(x.field("minhashes"))) for x in (left, right))
-        )
-        agreed = np.zeros((len(left), len(right)), dtype=np.uint16)
-        for one, other in zip(signatures[0].T, signatures[1].T):
-            agreed += one[:, None] == other
-        likely = (agreed >= _least_agreement(signatures[0].shape[1], percent)) & (components[0][:, None] != components[1])
-        # a set much smaller than the other can't hold enough of the union
-        sizes = [x.field("n_shingles").to_numpy() for x in (left, right)]
-        smaller, larger = np.minimum(sizes[0][:, None], sizes[1]), np.maximum(sizes[0][:, None], sizes[1])
-        likely &= 100 * smaller >= percent * larger
-        i, j = np.nonzero(likely)
-        a, b = ids[0][i], ids[1][j]
-        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+        blocks = [batch.column(side)[row].values for side in ("one", "other")]
+        ids, components = ([x.field(c).to_numpy() for x in blocks] for c in ("doc_id", "component"))
+        sets = [[np.frombuffer(h, np.uint64) for h in x.field("hashes").to_pylist()] for x in blocks]
+        shared = shared_counts(*sets)
+        sizes = [np.array([len(s) for s in x]) for x in sets]
+        linked = 100 * shared >= percent * (sizes[0][:, None] + sizes[1] - shared)
+        i, j = np.nonzero(linked & (shared > 0) & (components[0][:, None] != components[1]))
+        joined = np.stack([components[0][i], components[1][j]])
+        _, first = np.unique(np.sort(joined, axis=0), axis=1, return_index=True)
+        above: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while x in above:
+                x = above[x]
+            return x
+
+        kept = []
+        for k in first.tolist():
+            x, y = top(int(joined[0, k])), top(int(joined[1, k]))
+            if x != y:
+                above[max(x, y)] = min(x, y)
+                kept.append(k)
+        yield pa.RecordBatch.from_arrays([pa.array(ids[0][i[kept]]), pa.array(ids[1][j[kept]])], names=["a", "b"])
 
 
 def _confirmed(batch: pa.RecordBatch, percent: int):
@@ -180,32 +218,43 @@ def _with_leaders(tables: DataFrame) -> DataFrame:
     return tables.join(leaders, "bucket").where(ahead).select(F.col("doc_id").alias("a"), "b").distinct()
 
 
-def _between_components(tables: DataFrame, components: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """Likely pairs (a, b) of documents that share a bucket but no component yet.
+def _between_components(texts: DataFrame, tables: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join components whose documents share a bucket.
 
-    In each bucket the members outside its largest component meet all
-    members. Both sides come in blocks of bounded size, so a large bucket is
-    many small rows, and only likely pairs ever become rows.
+    In each bucket the members outside its largest component must meet all
+    members. Documents are put into blocks with others that have the same
+    typical document in a bucket, so a bucket is few blocks, and two blocks that share many
+    buckets meet once. They meet with their full shingle sets, and only links that join components
+    become rows: fewer than there are documents.
     """
     placed = tables.where("fine = 0").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = placed.select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    members = placed.select("bucket", "doc_id", "typical", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     mixed = (
         members.groupBy("bucket", "component")
-        .agg(F.count("*").alias("size"))
+        .agg(F.count("*").alias("size"), F.max(F.struct("typical", "doc_id")).alias("leader"))
         .groupBy("bucket")
-        .agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.sum("size").alias("size"), F.count("*").alias("parts"))
+        .agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.max("leader").alias("leader"), F.count("*").alias("parts"))
         .where("parts > 1")
     )
-    block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / BLOCK_DOCUMENTS))
-    met = materialize(
-        members.join(mixed, "bucket")
-        .join(signatures, "doc_id")
-        .groupBy("bucket", (F.col("component") != F.col("largest")).alias("outside"), block.alias("block"))
-        .agg(F.collect_list(F.struct("doc_id", "component", "n_shingles", "minhashes")).alias("members"))
+    met = materialize(members.join(mixed, "bucket").withColumn("outside", F.col("component") != F.col("largest")))
+    documents = met.groupBy("doc_id").agg(
+        F.max("leader").alias("leader"), F.max("outside").alias("ever_outside"), F.first("n_shingles").alias("n_shingles"), F.first("component").alias("component")
+    )
+    group = ["leader", "ever_outside"]
+    sizes = documents.groupBy(*group).agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    block = F.xxhash64(*group, F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    blocked = materialize(documents.join(sizes, group).select("doc_id", "component", block.alias("block")))
+    sets = map_batches(texts.join(blocked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), _shingle_sets, "doc_id long, hashes binary")
+    blocks = materialize(sets.join(blocked, "doc_id").groupBy("block").agg(F.collect_list(F.struct("doc_id", "component", "hashes")).alias("members")))
+    in_buckets = met.join(blocked.select("doc_id", "block"), "doc_id").groupBy("bucket", "block").agg(F.max("outside").alias("outside"))
+    pairs = (
+        in_buckets.where("outside").select("bucket", F.col("block").alias("x"))
+        .join(in_buckets.select("bucket", F.col("block").alias("y")), "bucket")
+        .select(F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"))
+        .distinct()
     )
-    outside = met.where("outside").select("bucket", F.col("members").alias("outside"))
-    pairs = outside.join(met.select("bucket", "members"), "bucket").select("outside", "members")
-    return map_batches(pairs, partial(_likely_in_blocks, percent=percent), "a long, b long").distinct()
+    compared = pairs.join(blocks.toDF("x", "one"), "x").join(blocks.toDF("y", "other"), "y").select("one", "other")
+    return map_batches(compared, partial(_links_between_blocks, percent=percent), "a long, b long")
 
 
 def _links(texts: DataFrame, likely: DataFrame, percent: int) -> DataFrame:
@@ -246,11 +295,8 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_SHARED_PERCENT) -> DataF
     )
     likely = materialize(map_batches(pairs, partial(_likely, percent=percent), "a long, b long"))
     components = connected_components(_links(texts, likely, percent))
-    tried = likely.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    between = _between_components(tables, components, classes.select("doc_id", "n_shingles", "minhashes"), percent)
-    missed = materialize(between.join(tried, ["a", "b"], "left_anti"))
-    joined = _links(texts, missed, percent).union(components.select("node", "component"))
-    components = connected_components(joined)
+    between = _between_components(texts, tables.join(classes.select("doc_id", "n_shingles"), "doc_id"), components, percent)
+    components = connected_components(between.union(components.select("node", "component")))
     of_class = classes.join(components, classes.doc_id == components.node, "left").select(
         *same, F.coalesce("component", "doc_id").alias("component_id")
     )
