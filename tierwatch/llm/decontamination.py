@@ -24,6 +24,8 @@ MAX_EDITS = 0.2
 WALKS, KEYS, SAMPLED = 2, 8, 5
 #: Passages with fewer words are not searched: they stand in too many clean texts.
 MIN_WORDS = 4
+#: Places whose words are counted together before the edit distance is taken.
+CANDIDATES_AT_ONCE = 10_000
 #: Passages handled in one pass over the documents.
 BLOCK = 5000
 
@@ -88,7 +90,9 @@ class PassageIndex(NamedTuple):
     """Keys of all windows of a block of passages, by size class: sorted keys, with passage and word offset."""
 
     ids: list[int]
-    words: list[np.ndarray]
+    flat: np.ndarray
+    first: np.ndarray
+    sizes: np.ndarray
     tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -111,7 +115,7 @@ def build_index(ids: list[int], texts: list[str]) -> PassageIndex:
         seen = np.zeros(1 << 20, dtype=bool)
         seen[keys & np.uint64((1 << 20) - 1)] = True
         tables[size] = (keys[order], owners[order], offsets[order], seen)
-    return PassageIndex(ids, words, tables)
+    return PassageIndex(ids, found.hashes, found.first[:-1], np.diff(found.first), tables)
 
 
 def _candidates(index: PassageIndex, size: int, words: np.ndarray) -> np.ndarray:
@@ -125,7 +129,26 @@ def _candidates(index: PassageIndex, size: int, words: np.ndarray) -> np.ndarray
     count = high - low
     row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
     begin = np.repeat(starts[window], count) - offsets[row]
-    return np.unique(np.stack([owners[row], begin], axis=1), axis=0)
+    # one number for both, in the order of (passage, begin); a passage may begin before the first word
+    span = len(words) + 2 * size
+    both = np.unique(owners[row] * span + begin + 2 * size)
+    return np.stack([both // span, both % span - 2 * size], axis=1)
+
+
+def _spread(first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers first to first + size - 1 of every range, and the range that each is of."""
+    row = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + first[row], row
+
+
+def _words_present(items: PassageIndex, numbers: np.ndarray, words: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """How many words of passage numbers[k] also stand in words[low[k]:high[k]], for all k at once."""
+    begin, row = _spread(items.first[numbers], items.sizes[numbers])
+    at, part = _spread(low, high - low)
+    # the row number and 40 bits of the word's hash: a rare false match only costs an exact look
+    tag = lambda rows, found: rows.astype(np.uint64) << np.uint64(40) | found >> np.uint64(24)
+    present = np.isin(tag(row, items.flat[begin]), tag(part, words[at]))
+    return np.bincount(row[present], minlength=len(numbers))
 
 
 def find_passages(index: PassageIndex, texts: pa.Array) -> list[tuple[int, int, int, int, int]]:
@@ -135,22 +158,26 @@ def find_passages(index: PassageIndex, texts: pa.Array) -> list[tuple[int, int,
     for size in index.tables:
         padded = np.concatenate([found.hashes, np.zeros(2 * size, dtype=np.uint64)])
         reach: dict[tuple[int, int], int] = {}
-        for number, begin in _candidates(index, size, padded).tolist():
-            item = index.words[number]
-            slack = int(MAX_EDITS * len(item))
-            middle = min(max(0, begin + len(item) // 2), len(found.hashes) - 1)
-            text = int(np.searchsorted(found.first, middle, side="right")) - 1
-            low = max(int(found.first[text]), begin - slack)
-            high = min(int(found.first[text + 1]), begin + len(item) + slack)
-            if begin + len(item) // 2 < reach.get((text, number), -1) or high - low < len(item) - slack:
-                continue
-            part = found.hashes[low:high]
-            if np.isin(item, part).sum() < len(item) - slack:
-                continue
-            edits, first, end = closest_place(item, part)
-            if edits <= slack:
-                reach[text, number] = low + end
-                out.append((text, number, low + first - int(found.first[text]), low + end - 1 - int(found.first[text]), edits))
+        all_numbers, all_begins = _candidates(index, size, padded).T
+        for at in range(0, len(all_numbers), CANDIDATES_AT_ONCE):
+            numbers, begins = all_numbers[at : at + CANDIDATES_AT_ONCE], all_begins[at : at + CANDIDATES_AT_ONCE]
+            sizes = index.sizes[numbers]
+            slack = (MAX_EDITS * sizes).astype(np.int64)
+            middle = np.clip(begins + sizes // 2, 0, len(found.hashes) - 1)
+            owner = np.searchsorted(found.first, middle, side="right") - 1
+            low = np.maximum(found.first[owner], begins - slack)
+            high = np.minimum(found.first[owner + 1], begins + sizes + slack)
+            fits = np.flatnonzero(high - low >= sizes - slack)
+            fits = fits[_words_present(index, numbers[fits], found.hashes, low[fits], high[fits]) >= (sizes - slack)[fits]]
+            for number, text, middle, start, stop, most in zip(*(x[fits].tolist() for x in (numbers, owner, begins + sizes // 2, low, high, slack))):
+                if middle < reach.get((text, number), -1):
+                    continue
+                item = index.flat[index.first[number] : index.first[number] + index.sizes[number]]
+                edits, first, end = closest_place(item, found.hashes[start:stop])
+                if edits <= most:
+                    reach[text, number] = start + end
+                    begin = start - int(found.first[text])
+                    out.append((text, number, begin + first, begin + end - 1, edits))
     return out
 
 
