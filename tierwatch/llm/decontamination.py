@@ -24,11 +24,16 @@ MAX_EDITS = 0.2
 WALKS, KEYS, SAMPLED = 2, 8, 5
 #: Passages with fewer words are not searched: they stand in too many clean texts.
 MIN_WORDS = 4
+#: Walks taken together.
+STARTS_AT_ONCE = 8192
 #: Places whose words are counted together before the edit distance is taken.
 CANDIDATES_AT_ONCE = 10_000
 #: Passages handled in one pass over the documents.
 BLOCK = 5000
 
+#: Size of the table that rules out most keys at once, by their highest bits.
+FILTER, FILTER_SHIFT = 1 << 21, np.uint64(43)
+
 LETTERS = byte_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 _MATCH = "doc_id long, item_id long, first_word long, last_word long, edits long"
 
@@ -48,24 +53,25 @@ def window_keys(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """LSH keys (start, walk and key) of the walks that begin at ``starts``.
 
     A walk of ``size`` steps reads about half as many words. ``words`` must go
-    on for ``size`` words after the last start.
+    on for ``size`` words after the last start. A key is a weighted sum of the
+    words at its steps; few starts at a time stay in the processor's cache.
     """
-    steps = _sampled_steps(size).tolist()
-    out = np.empty((len(starts), WALKS * KEYS), dtype=np.uint64)
+    steps = _sampled_steps(size)
+    out = np.zeros((WALKS * KEYS, len(starts)), dtype=np.uint64)
     for walk in range(WALKS):
-        turns = np.random.default_rng([size, walk]).integers(0, 1 << 63, size, dtype=np.uint64) | np.uint64(1)
-        at = starts.copy()
-        keys = [np.full(len(starts), size * 64 + walk * KEYS + k, dtype=np.uint64) for k in range(KEYS)]
-        for step in range(size):
-            word = words[at]
-            for k in range(KEYS):
-                if step in steps[walk][k]:
-                    keys[k] = (keys[k] ^ word) * np.uint64(0x9E3779B97F4A7C15)
-                    keys[k] ^= keys[k] >> np.uint64(29)
-            at += (word * turns[step] >> np.uint64(63)).astype(np.int64)
-        for k in range(KEYS):
-            out[:, walk * KEYS + k] = keys[k]
-    return out
+        rng = np.random.default_rng([size, walk])
+        turns = rng.integers(0, 1 << 63, size, dtype=np.uint64) | np.uint64(1)
+        weights = rng.integers(0, 1 << 63, (KEYS, size), dtype=np.uint64) << np.uint64(1) | np.uint64(1)
+        used = [[k for k in range(KEYS) if step in steps[walk, k]] for step in range(int(steps[walk].max()) + 1)]
+        for begin in range(0, len(starts), STARTS_AT_ONCE):
+            at = starts[begin : begin + STARTS_AT_ONCE].copy()
+            keys = out[walk * KEYS : (walk + 1) * KEYS, begin : begin + len(at)]
+            for step, readers in enumerate(used):
+                word = words[at]
+                for k in readers:
+                    keys[k] += word * weights[k, step]
+                at += (word * turns[step] >> np.uint64(63)).view(np.int64)
+    return out.T
 
 
 def closest_place(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -112,8 +118,8 @@ def build_index(ids: list[int], texts: list[str]) -> PassageIndex:
                 offsets.append(np.repeat(starts, WALKS * KEYS))
         keys, owners, offsets = (np.concatenate(x) for x in (keys, owners, offsets))
         order = np.argsort(keys, kind="stable")
-        seen = np.zeros(1 << 20, dtype=bool)
-        seen[keys & np.uint64((1 << 20) - 1)] = True
+        seen = np.zeros(FILTER, dtype=bool)
+        seen[keys >> FILTER_SHIFT] = True
         tables[size] = (keys[order], owners[order], offsets[order], seen)
     return PassageIndex(ids, found.hashes, found.first[:-1], np.diff(found.first), tables)
 
@@ -122,9 +128,9 @@ def _candidates(index: PassageIndex, size: int, words: np.ndarray) -> np.ndarray
     """Distinct (word where the passage would begin, passage) of all colliding windows."""
     table, owners, offsets, seen = index.tables[size]
     starts = np.arange(0, max(0, len(words) - size), max(1, size // 8))
-    keys = window_keys(words, starts, size)
-    window, column = np.nonzero(seen[keys & np.uint64((1 << 20) - 1)])
-    keys = keys[window, column]
+    keys = window_keys(words, starts, size).T
+    column, window = np.nonzero(seen[keys >> FILTER_SHIFT])
+    keys = keys[column, window]
     low, high = np.searchsorted(table, keys, side="left"), np.searchsorted(table, keys, side="right")
     count = high - low
     row = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -147,7 +153,8 @@ def _words_present(items: PassageIndex, numbers: np.ndarray, words: np.ndarray,
     at, part = _spread(low, high - low)
     # the row number and 40 bits of the word's hash: a rare false match only costs an exact look
     tag = lambda rows, found: rows.astype(np.uint64) << np.uint64(40) | found >> np.uint64(24)
-    present = np.isin(tag(row, items.flat[begin]), tag(part, words[at]))
+    wanted, held = tag(row, items.flat[begin]), np.append(np.sort(tag(part, words[at])), np.uint64(0))
+    present = held[np.searchsorted(held[:-1], wanted)] == wanted
     return np.bincount(row[present], minlength=len(numbers))
 
 
