@@ -12,6 +12,8 @@ floats rounded to float equals the float quotient.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -124,3 +126,25 @@ def controller_terms(
         "delta": delta,
         "k": block_step(delta, settings.block_bytes),
     }
+
+
+def _used_and_utilization(free: int, settings: ControllerSettings) -> tuple[np.float32, np.float32]:
+    used = np.float32(float(max(LONG_MIN, min(LONG_MAX, settings.total_mem_bytes - free))))
+    return used, used / np.float32(settings.total_mem_bytes)
+
+
+def under_pressure(free: int, settings: ControllerSettings) -> bool:
+    """``pressure_flag`` of one reading, for walks whose readings depend on what came before."""
+    return bool(_used_and_utilization(free, settings)[1] >= np.float32(settings.target))
+
+
+def judged(free: int, settings: ControllerSettings) -> int:
+    """``block_step`` of one reading; 0 within the deadband."""
+    if abs(free - settings.set_point) < settings.deadband_bytes:
+        return 0
+    used, utilization = _used_and_utilization(free, settings)
+    target = np.float32(settings.target)
+    with np.errstate(over="ignore"):
+        delta = np.float32(settings.gain) * used * (utilization - target) / target
+    steps = math.floor(-float(max(LONG_MIN, min(LONG_MAX, int(delta)))) / settings.block_bytes) + 1
+    return max(-(1 << 31), min((1 << 31) - 1, steps))
