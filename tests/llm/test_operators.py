@@ -147,6 +147,38 @@ def test_archives_round_trip_in_small_ranges(spark, tmp_path):
         assert row.payload is None if page == 1 else bytes(row.payload) == payload
 
 
+def test_archives_are_read_about_once(spark, tmp_path):
+    rng, folder = np.random.default_rng(7), f"file://{tmp_path}/archive"
+    pages = spark.createDataFrame([(k, "http://a/", rng.bytes(1500).hex()) for k in range(900)], "page_id long, url string, html string")
+    written = [r.path for r in warc.write_pages(pages, folder).collect()]
+    assert all(path.startswith(f"{folder}/") for path in written)
+    store, name = warc.open_store(f"{folder}/all.warc.gz")
+    with store.open_output_stream(name, compression=None) as out:  # archives joined together are an archive
+        for path in written:
+            out.write(store.open_input_file(warc.open_store(path)[1]).read())
+    path, size = f"{folder}/all.warc.gz", store.get_file_info(name).size
+    assert size > 4 * warc.READ_BYTES
+
+    class Counted:
+        def __init__(self, file):
+            self.file, self.read = file, 0
+
+        def read_at(self, size, place):
+            data = self.file.read_at(size, place)
+            self.read += len(data)
+            return data
+
+    with store.open_input_file(name) as file:
+        counted = Counted(file)
+        cuts = [*range(0, size, 300_000), size]
+        found = [headers["warc-record-id"] for a, b in zip(cuts, cuts[1:]) for headers, _ in warc.read_range(counted, a, b)]
+        assert sorted(found) == sorted(f"<urn:page:{k}>" for k in range(900))
+        whole = Counted(file)
+        assert len(list(warc.read_range(whole, 0, size))) == 900 and whole.read < 1.1 * size
+    assert counted.read < 2 * size + len(cuts) * warc.READ_BYTES
+    assert warc.read_archives(spark.createDataFrame([(path, size)], "path string, bytes long"), 200_000).count() == 900
+
+
 def test_url_lists_hold_at_fetch_time(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     entries = spark.createDataFrame(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -26,7 +27,8 @@ from tierwatch.sources.tables import read_table
 #: Equal payloads of at least so many bytes are stored once.
 MIN_REVISIT_BYTES = 1000
 SPLIT_BYTES = 64_000_000
-READ_BYTES = 1 << 18
+#: Bytes read from storage at once, unpacked at once, and looked at to tell a record.
+READ_BYTES, PIECE_BYTES, HEAD_BYTES = 1 << 18, 1 << 13, 512
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _PAGE = "urn:page:"
@@ -63,6 +65,11 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     return _record(headers, http)
 
 
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it. Spark's names for S3 are understood."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", uri))
+
+
 def write_pages(pages: DataFrame, folder: str) -> DataFrame:
     """Writes ``pages`` (page_id, url, html) as WARC files under ``folder``; returns their (path, bytes).
 
@@ -76,7 +83,9 @@ def write_pages(pages: DataFrame, folder: str) -> DataFrame:
     payloads = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), html.alias("payload"))
     payloads = payloads.withColumn("digest", F.when(F.octet_length("payload") >= MIN_REVISIT_BYTES, F.sha1("payload")))
     repeated = payloads.where("digest is not null").groupBy("digest").agg(F.max("page_id").alias("kept"), F.count("*").alias("copies"))
-    linked = payloads.join(repeated.where("copies > 1").drop("copies"), "digest", "left").select(
+    # pages that are never joined spread over all tasks
+    spread = F.coalesce("digest", F.concat(F.lit("page "), F.xxhash64("page_id", "url").cast("string")))
+    linked = payloads.withColumn("digest", spread).join(repeated.where("copies > 1").drop("copies"), "digest", "left").select(
         "page_id", "url", "payload", F.when(F.col("page_id") < F.col("kept"), F.col("kept")).alias("refers_to")
     )
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -84,61 +93,81 @@ def write_pages(pages: DataFrame, folder: str) -> DataFrame:
     def write(batch: pa.RecordBatch):
         if batch.num_rows == 0:
             return
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = open_store(folder)
         store.create_dir(root, recursive=True)
-        path = f"{root}/{uuid.uuid4().hex}.warc.gz"
-        with store.open_output_stream(path, compression=None) as out:
+        name = f"{uuid.uuid4().hex}.warc.gz"
+        with store.open_output_stream(f"{root}/{name}", compression=None) as out:
             for row in zip(*(batch.column(c) for c in ("page_id", "url", "payload", "refers_to"))):
                 out.write(page_record(*(v.as_py() for v in row), date))
             size = out.tell()
-        yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([size], pa.int64())], names=["path", "bytes"])
+        yield pa.RecordBatch.from_arrays([pa.array([f"{folder.rstrip('/')}/{name}"]), pa.array([size], pa.int64())], names=["path", "bytes"])
 
     return materialize(map_batches(linked, write, "path string, bytes long"))
 
 
-def _is_record(file: pa.NativeFile, place: int) -> bool:
-    """Whether a gzip member with a WARC record header begins here."""
-    try:
-        return zlib.decompressobj(31).decompress(file.read_at(4096, place), 7) == b"WARC/1."
-    except zlib.error:
-        return False
-
-
-def _next_record(file: pa.NativeFile, place: int, end: int) -> int | None:
-    """The first record that begins in [place, end)."""
-    while place < end:
-        block = file.read_at(min(READ_BYTES, end - place) + len(_GZIP_MAGIC) - 1, place)
-        at = block.find(_GZIP_MAGIC)
-        while at >= 0:
-            if _is_record(file, place + at):
-                return place + at
-            at = block.find(_GZIP_MAGIC, at + 1)
-        place += READ_BYTES
-    return None
-
-
-def _unpack(file: pa.NativeFile, place: int) -> tuple[bytes, int]:
-    """The content of the gzip member that begins at ``place``, and the place after it."""
-    unpacker, parts = zlib.decompressobj(31), []
-    while not unpacker.eof:
-        block = file.read_at(READ_BYTES, place)
-        if not block:
-            raise EOFError("the archive ends within a record")
-        parts.append(unpacker.decompress(block))
-        place += len(block) - len(unpacker.unused_data)
-    return b"".join(parts), place
+class ArchiveReader:
+    """Reads an archive onwards, a block at a time, and keeps what of a block isn't used yet."""
+
+    def __init__(self, file: pa.NativeFile):
+        self.file, self.start, self.data = file, 0, b""
+
+    def _offset(self, place: int, size: int) -> int:
+        """Where ``place`` lies in the block at hand, which then holds ``size`` bytes from there unless the file ends."""
+        offset = place - self.start
+        if not 0 <= offset <= len(self.data) - size:
+            kept = self.data[offset:] if 0 <= offset < len(self.data) else b""
+            self.data = kept + self.file.read_at(READ_BYTES, place + len(kept))
+            self.start, offset = place, 0
+        return offset
+
+    def is_record(self, place: int) -> bool:
+        """Whether a gzip member with a WARC record header begins here."""
+        offset = self._offset(place, HEAD_BYTES)
+        try:
+            return zlib.decompressobj(31).decompress(self.data[offset : offset + HEAD_BYTES], 7) == b"WARC/1."
+        except zlib.error:
+            return False
+
+    def next_record(self, place: int, end: int) -> int | None:
+        """The first record that begins in [place, end)."""
+        while place < end:
+            offset = self._offset(place, len(_GZIP_MAGIC))
+            at = self.data.find(_GZIP_MAGIC, offset)
+            if at < 0:
+                if len(self.data) - offset < len(_GZIP_MAGIC):
+                    return None
+                place = self.start + len(self.data) - len(_GZIP_MAGIC) + 1
+                continue
+            place = self.start + at
+            if place < end and self.is_record(place):
+                return place
+            place += 1
+        return None
+
+    def unpack(self, place: int) -> tuple[bytes, int]:
+        """The content of the gzip member that begins at ``place``, and the place after it."""
+        unpacker, parts = zlib.decompressobj(31), []
+        while not unpacker.eof:
+            offset = self._offset(place, 1)
+            piece = self.data[offset : offset + PIECE_BYTES]
+            if not piece:
+                raise EOFError("the archive ends within a record")
+            parts.append(unpacker.decompress(piece))
+            place += len(piece) - len(unpacker.unused_data)
+        return b"".join(parts), place
 
 
 def read_range(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers (names in lower case) and content of every record that begins in [start, end)."""
-    place = _next_record(file, start, end)
+    reader = ArchiveReader(file)
+    place = reader.next_record(start, end)
     while place is not None:
-        record, after = _unpack(file, place)
+        record, after = reader.unpack(place)
         head, _, rest = record.partition(b"\r\n\r\n")
         lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
         headers = {name.strip().lower(): value.strip() for name, _, value in lines}
         yield headers, rest[: int(headers.get("content-length", len(rest)))]
-        place = after if after < end and _is_record(file, after) else _next_record(file, after, end)
+        place = reader.next_record(after, end)
 
 
 def _row(headers: dict[str, str], content: bytes) -> tuple:
@@ -167,7 +196,7 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
 
     def read(batch: pa.RecordBatch):
         for row in batch.to_pylist():
-            store, path = fs.FileSystem.from_uri(row["path"])
+            store, path = open_store(row["path"])
             with store.open_input_file(path) as file:
                 for record in read_range(file, row["start"], min(row["start"] + split_bytes, row["bytes"])):
                     columns = [pa.array([v], t) for v, t in zip(_row(*record), _TYPES)]
