@@ -33,10 +33,10 @@ MISSED = 1 / 1600
 #: Members of each bucket that all its members are compared with.
 LEADERS = 3
 
-#: Shingles of a block of documents that is compared with another block (a longer document is a block of its own).
-BLOCK_SHINGLES = 100_000
+#: Shingles and documents of a block that is compared with another block (a longer document is a block of its own).
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 250_000, 1000
 #: Distinct shingles that two blocks are compared by at once.
-COMPARED_AT_ONCE = 8192
+COMPARED_AT_ONCE = 4096
 
 _SKETCH = "doc_id long, n_shingles long, digest1 long, digest2 long, halves array<long>, minhashes binary"
 
@@ -241,7 +241,7 @@ def _between_components(texts: DataFrame, tables: DataFrame, components: DataFra
         F.max("leader").alias("leader"), F.max("outside").alias("ever_outside"), F.first("n_shingles").alias("n_shingles"), F.first("component").alias("component")
     )
     group = ["leader", "ever_outside"]
-    sizes = documents.groupBy(*group).agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    sizes = documents.groupBy(*group).agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"))
     block = F.xxhash64(*group, F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     blocked = materialize(documents.join(sizes, group).select("doc_id", "component", block.alias("block")))
     sets = map_batches(texts.join(blocked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), _shingle_sets, "doc_id long, hashes binary")
