@@ -34,7 +34,7 @@ MISSED = 1 / 1600
 LEADERS = 3
 
 #: Shingles and documents of a block that is compared with another block (a longer document is a block of its own).
-BLOCK_SHINGLES, BLOCK_DOCUMENTS = 250_000, 1000
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 100_000, 500
 #: Distinct shingles that two blocks are compared by at once.
 COMPARED_AT_ONCE = 4096
 
@@ -236,7 +236,8 @@ def _between_components(texts: DataFrame, tables: DataFrame, components: DataFra
         .agg(F.max_by("component", F.struct("size", "component")).alias("largest"), F.max("leader").alias("leader"), F.count("*").alias("parts"))
         .where("parts > 1")
     )
-    met = materialize(members.join(mixed, "bucket").withColumn("outside", F.col("component") != F.col("largest")))
+    outside = (F.col("component") != F.col("largest")).alias("outside")
+    met = materialize(members.join(mixed, "bucket").select("bucket", "doc_id", "n_shingles", "component", "leader", outside))
     documents = met.groupBy("doc_id").agg(
         F.max("leader").alias("leader"), F.max("outside").alias("ever_outside"), F.first("n_shingles").alias("n_shingles"), F.first("component").alias("component")
     )
