@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tierwatch.llm.batches import map_batches, mix, shingles, split_words, text_chunks
 from tierwatch.llm.components import connected_components
+from tierwatch.llm.id_filters import split_by_ids
 from tierwatch.sources.storage import materialize
 from tierwatch.sources.tables import read_table
 
@@ -245,7 +246,7 @@ def _between_components(texts: DataFrame, tables: DataFrame, components: DataFra
     sizes = documents.groupBy(*group).agg(F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"))
     block = F.xxhash64(*group, F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
     blocked = materialize(documents.join(sizes, group).select("doc_id", "component", block.alias("block")))
-    sets = map_batches(texts.join(blocked, "doc_id", "left_semi").dropDuplicates(["doc_id"]), _shingle_sets, "doc_id long, hashes binary")
+    sets = map_batches(_texts_of(texts, blocked.select("doc_id")), _shingle_sets, "doc_id long, hashes binary")
     blocks = materialize(sets.join(blocked, "doc_id").groupBy("block").agg(F.collect_list(F.struct("doc_id", "component", "hashes")).alias("members")))
     in_buckets = met.join(blocked.select("doc_id", "block"), "doc_id").groupBy("bucket", "block").agg(F.max("outside").alias("outside"))
     pairs = (
@@ -258,10 +259,15 @@ def _between_components(texts: DataFrame, tables: DataFrame, components: DataFra
     return map_batches(compared, partial(_links_between_blocks, percent=percent), "a long, b long")
 
 
+def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """One row of ``texts`` for each of the distinct ``ids``; few other texts are shuffled."""
+    return split_by_ids(texts, ids)[0].join(ids, "doc_id").dropDuplicates(["doc_id"])
+
+
 def _links(texts: DataFrame, likely: DataFrame, percent: int) -> DataFrame:
     """The pairs of ``likely`` whose full shingle sets overlap enough."""
     compared = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bodies = materialize(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    bodies = materialize(_texts_of(texts, compared))
     with_texts = likely.join(bodies.toDF("a", "text_a"), "a").join(bodies.toDF("b", "text_b"), "b")
     return map_batches(with_texts.select("a", "b", "text_a", "text_b"), partial(_confirmed, percent=percent), "a long, b long")
 
@@ -318,12 +324,12 @@ def drop_near_duplicates(docs: DataFrame, percent: int = MIN_SHARED_PERCENT) ->
 
     Rows that repeat a doc_id are reduced to one.
     """
-    found = materialize(near_duplicates(docs, percent))
+    found = materialize(near_duplicates(docs, percent).where("doc_id is not null"))
     dropped = found.where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    repeated = found.where("kept and doc_id is not null").groupBy(F.col("doc_id").alias("repeated_id")).count().where("count > 1")
-    left = docs.join(dropped, docs.doc_id == dropped.dropped_id, "left_anti")
-    single = left.join(repeated, left.doc_id == repeated.repeated_id, "left_anti")
-    return single.unionByName(left.join(repeated, left.doc_id == repeated.repeated_id, "left_semi").dropDuplicates(["doc_id"]))
+    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    touched, others = split_by_ids(docs, found.where("not kept").select("doc_id").union(repeated))
+    left = touched.join(dropped, touched["doc_id"] == dropped["dropped_id"], "left").where(dropped["dropped_id"].isNull())
+    return left.drop(dropped["dropped_id"]).dropDuplicates(["doc_id"]).unionByName(others)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
