@@ -36,6 +36,8 @@ LEADERS = 3
 
 #: Shingles and documents of a block that is compared with another block (a longer document is a block of its own).
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 100_000, 500
+#: UTF-8 bytes of text whose shingles are found at once (a longer text is handled alone).
+PART_BYTES = 1_000_000
 #: Distinct shingles that two blocks are compared by at once.
 COMPARED_AT_ONCE = 4096
 
@@ -64,7 +66,7 @@ def _minhashes(found: np.ndarray, factors: np.ndarray, shifts: np.ndarray) -> np
 
 def _sketch(batch: pa.RecordBatch, half_keys: int):
     factors, shifts = _hash_functions(half_keys)
-    for chunk in text_chunks(batch):
+    for chunk in text_chunks(batch, chunk_bytes=PART_BYTES):
         sets = shingles(split_words(chunk.column("text")), SHINGLE_WORDS)
         signatures = np.stack([_minhashes(s, factors, shifts) for s in sets])
         rows = signatures.reshape(len(sets), 2 * half_keys, ROWS_PER_HALF).astype(np.uint64)
@@ -112,7 +114,7 @@ def _likely(batch: pa.RecordBatch, percent: int):
 
 def _shingle_sets(batch: pa.RecordBatch):
     """Each text's full shingle set, as sorted 64-bit hashes."""
-    for chunk in text_chunks(batch):
+    for chunk in text_chunks(batch, chunk_bytes=PART_BYTES):
         sets = shingles(split_words(chunk.column("text")), SHINGLE_WORDS)
         yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), pa.array([x.tobytes() for x in sets], pa.binary())], names=["doc_id", "hashes"])
 
@@ -168,7 +170,7 @@ def _links_between_blocks(batch: pa.RecordBatch, percent: int):
 
 def _confirmed(batch: pa.RecordBatch, percent: int):
     """Keeps pairs of texts whose full shingle sets overlap enough."""
-    for part in text_chunks(batch, "text_b"):
+    for part in text_chunks(batch, "text_b", PART_BYTES):
         left = shingles(split_words(part.column("text_a")), SHINGLE_WORDS)
         right = shingles(split_words(part.column("text_b")), SHINGLE_WORDS)
         keep = []
