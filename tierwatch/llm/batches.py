@@ -8,7 +8,6 @@ passes over their shared UTF-8 buffer, without a Python object per word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +33,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[pa.
     def run(batches):
         for batch in batches:
             yield from function(batch)
+        pa.default_memory_pool().release_unused()  # later stages reuse this worker
 
     return df.mapInArrow(run, schema)
 
@@ -75,23 +75,27 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-@lru_cache(maxsize=1)
-def _power_tables(size: int) -> list[np.ndarray]:
-    out = []
-    for base in (_BASE, _BASE_INVERSE):
-        steps = np.full(size, base, dtype=np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out
+#: Powers are looked up as a coarse and a fine factor, so that no table grows with the text.
+_FINE_STEPS = 4096
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    steps = np.full(count, base % (1 << 64), dtype=np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+_FINE, _FINE_INVERSE = _powers(_BASE, _FINE_STEPS), _powers(_BASE_INVERSE, _FINE_STEPS)
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hashes of the spans values[start:end], equal for equal spans wherever they lie."""
-    size = max(len(values), CHUNK_BYTES)
-    forward, backward = _power_tables(1 << size.bit_length())
+    coarse, coarse_inverse = (_powers(pow(base, _FINE_STEPS, 1 << 64), len(values) // _FINE_STEPS + 1) for base in (_BASE, _BASE_INVERSE))
+    weighted = np.multiply.outer(coarse, _FINE).reshape(-1)[: len(values)]
+    weighted *= values
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * forward[: len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * backward[starts])
+    np.cumsum(weighted, out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * coarse_inverse[starts // _FINE_STEPS] * _FINE_INVERSE[starts % _FINE_STEPS])
 
 
 def mix(x: np.ndarray) -> np.ndarray:
