@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from util import kafka_frame, metric_json
@@ -159,3 +161,24 @@ def test_saved_sizes_keep_the_latest_of_each_host(spark, tmp_path):
     for k, rows in enumerate([[("a", at(1), 10), ("b", at(5), 20)], [("a", at(2), 30), ("b", at(3), 40), ("c", at(1), 50)]]):
         save_sizes(spark, new_checkpoint_rows(spark.createDataFrame(rows, "host string, window_start timestamp, size_bytes long"), 100 * k), path)
     assert sorted((r.host, r.size_bytes) for r in read_saved_sizes(spark, path).collect()) == [("a", 30), ("b", 20), ("c", 50)]
+
+
+@pytest.fixture(scope="module")
+def dumps(spark, tmp_path_factory):
+    """Tables folders that hold one made-up topic as a single file and as a folder of part files."""
+    pressure = [(s, 0 if s < 4 else 68719476736, 1 << 30) for s in [*range(8), 30, 31]]
+    topic = kafka_frame(spark, [*windows("a", pressure), *windows("b", pressure)]).toArrow()
+    one, parts = (tmp_path_factory.mktemp(name) for name in ("one", "parts"))
+    pq.write_table(topic, one / "metric_messages.parquet")
+    (parts / "metric_messages.parquet").mkdir()
+    for k in range(0, topic.num_rows, 15):
+        pq.write_table(topic.slice(k, 15), parts / "metric_messages.parquet" / f"part-{k}.parquet")
+    return str(one), str(parts)
+
+
+@pytest.mark.parametrize("name", ["eviction_signals_stream"])
+def test_streams_read_a_dump_of_part_files(spark, dumps, name):
+    from tierwatch.jobs import STREAMING_JOBS
+
+    one, parts = (sorted(map(tuple, STREAMING_JOBS[name](spark, folder).collect())) for folder in dumps)
+    assert parts and parts == one
