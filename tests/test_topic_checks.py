@@ -131,3 +131,10 @@ def test_offset_gaps_across_task_boundaries(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["topic_source"])
+def test_payloads_are_not_sorted_before_copies_meet(spark, odd_dir, capsys, name):
+    getattr(topic, name)(spark, odd_dir).explain()
+    above, _, below = capsys.readouterr().out.rpartition("Exchange hashpartitioning(topic")
+    assert above and "FileScan" in below and "Sort" not in below and "Aggregate" not in below

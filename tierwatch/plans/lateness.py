@@ -22,7 +22,7 @@ from tierwatch.functions.time import utc_hour_start
 from tierwatch.operators import decode as dec
 from tierwatch.operators import snapshots as snap
 from tierwatch.sources.storage import checkpoint_root
-from tierwatch.sources.topic import RECORD_IDENTITY, read_metric_messages
+from tierwatch.sources.topic import distinct_records, read_metric_messages
 
 LATE_AFTER_MS = 2000  # window length plus watermark delay
 _NONE = np.iinfo(np.int64).min
@@ -54,7 +54,7 @@ def _seen_before(seeds: list[int]):
 def arrival_order_max(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Distinct records with ``max_seen_ms``: the highest valid event time (ms) arrived before them."""
     checkpoint_root(spark)
-    records = dec.decode_records(messages).dropDuplicates(RECORD_IDENTITY).select(
+    records = distinct_records(dec.decode_records(messages)).select(
         "timestamp",
         "seq",
         "host",
