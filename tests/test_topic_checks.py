@@ -133,7 +133,7 @@ def test_offset_gaps_across_task_boundaries(spark, tmp_path):
     assert got == expected
 
 
-@pytest.mark.parametrize("name", ["topic_source"])
+@pytest.mark.parametrize("name", ["topic_source", "sequence_check"])
 def test_payloads_are_not_sorted_before_copies_meet(spark, odd_dir, capsys, name):
     getattr(topic, name)(spark, odd_dir).explain()
     above, _, below = capsys.readouterr().out.rpartition("Exchange hashpartitioning(topic")
