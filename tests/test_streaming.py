@@ -176,7 +176,7 @@ def dumps(spark, tmp_path_factory):
     return str(one), str(parts)
 
 
-@pytest.mark.parametrize("name", ["eviction_signals_stream", "host_snapshots_stream", "ingest_metrics_stream", "live_monitor", "silence_alarms_stream", "stored_sizes_from_state"])
+@pytest.mark.parametrize("name", ["eviction_signals_restart", "eviction_signals_stream", "host_snapshots_stream", "ingest_metrics_stream", "live_monitor", "silence_alarms_stream", "stored_sizes_from_state"])
 def test_streams_read_a_dump_of_part_files(spark, dumps, name):
     from tierwatch.jobs import STREAMING_JOBS
 
